@@ -137,17 +137,24 @@ def _asc_nulls_last(c: str) -> list[Column]:
     return [F.col(c).isNull(), F.col(c)]
 
 
-def profile_order() -> Column:
+def profile_order(columns: list[str] | None = None) -> Column:
     """Ordering struct: latest login first, then smaller phone, then email.
 
     NULLs go last everywhere; the remaining columns only make the choice
     deterministic between rows that agree on these three.
     """
+    present = set(columns) if columns is not None else None
+
+    def has(c: str) -> bool:
+        return present is None or c in present
+
     parts = [F.col("last_login").isNull(), -F.unix_micros("last_login")]
     for c in ("phone", "email", "subscription_status", "dnd_until", "created_at"):
-        parts += _asc_nulls_last(c)
-    parts += [F.col("sms_consent").isNull(), ~F.col("sms_consent")]
-    parts += [F.col("email_consent").isNull(), ~F.col("email_consent")]
+        if has(c):
+            parts += _asc_nulls_last(c)
+    for c in ("sms_consent", "email_consent"):
+        if has(c):
+            parts += [F.col(c).isNull(), ~F.col(c)]
     return F.struct(*[p.alias(f"k{i}") for i, p in enumerate(parts)])
 
 
@@ -164,20 +171,26 @@ def pick_latest_profile(profiles: DataFrame, keys: list[str] | None = None) -> D
     picked = (
         profiles.where(F.col("renter_id").isNotNull())
         .groupBy(*keys)
-        .agg(F.min_by(F.struct(*value_cols), profile_order()).alias("_p"))
+        .agg(F.min_by(F.struct(*value_cols), profile_order(cols)).alias("_p"))
     )
     return picked.select(*keys, *[F.col(f"_p.{c}").alias(c) for c in value_cols]).select(
         *cols
     )
 
 
-def latest_profile(profiles: DataFrame, run_date: dt.date | str) -> DataFrame:
+def latest_profile(
+    profiles: DataFrame, run_date: dt.date | str, columns: list[str] | None = None
+) -> DataFrame:
     """Per renter, the latest login among rows that passed every filter.
 
     Filtering comes first: an older eligible row qualifies a renter even
-    when a newer row opted out.
+    when a newer row opted out.  ``columns`` narrows the carried columns
+    (the filters still see every column they need).
     """
-    return pick_latest_profile(eligibility_filter(profiles, run_date))
+    kept = eligibility_filter(profiles, run_date)
+    if columns is not None:
+        kept = kept.select(*columns)
+    return pick_latest_profile(kept)
 
 
 def latest_first_profile(profiles: DataFrame, run_date: dt.date | str) -> DataFrame:

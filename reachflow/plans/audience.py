@@ -40,7 +40,7 @@ def build_audience(
     Every join is on ``renter_id``, so the exchanges line up.
     """
     counts = A.activity_counts(activity, run_date, min_searches)
-    latest = A.latest_profile(profiles, run_date)
+    latest = A.latest_profile(profiles, run_date, ["renter_id", "email", "phone", "last_login"])
     joined = A.join_activity(latest, counts)
     kept = A.exclude_suppressed(joined, suppressions)
     return A.audience_projection(kept, run_date).select(*schemas.AUDIENCE_COLUMNS)
