@@ -25,6 +25,7 @@ from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
 from reachflow.plans import audience as PA
 from reachflow.session import new_store, use_utc
+from reachflow.sources import ingest as IG
 from reachflow.sources import ledger as LG
 from reachflow.sources import report as RP
 from reachflow.sources import snapshot as SN
@@ -60,6 +61,13 @@ def first_ledger_campaign(spark: SparkSession, source_dir: str) -> str:
 # -- sources ----------------------------------------------------------------
 
 
+def ingest_activity(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
+    """Load activity into an event-date table plus quarantine; returns the table."""
+    store = store or new_store(spark, "activity")
+    IG.ingest_activity(_t(spark, source_dir, "renter_activity"), f"{store}/events", f"{store}/quarantine")
+    return IG.read_events(spark, f"{store}/events")
+
+
 def scan_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     return scan(*audience_tables(spark, source_dir))
 
@@ -108,6 +116,15 @@ def store_audience_backfill(
     return stored.select("run_date", "renter_id", "email", "phone", "last_login", "search_count", "days_since_login")
 
 
+def write_snapshot(
+    spark: SparkSession, source_dir: str, run_date=RUN_DATE, campaign_id: str = CAMPAIGN, store: str | None = None
+) -> DataFrame:
+    """Store the day's audience as the campaign's snapshot; returns it read back."""
+    store = store or new_store(spark, "snapshots")
+    SN.write_snapshot(build_audience(spark, source_dir, run_date), store, campaign_id, run_date)
+    return SN.read_snapshot(spark, store, campaign_id, run_date)
+
+
 def audience_size(spark: SparkSession, source_dir: str, first=BACKFILL_FROM, last=BACKFILL_TO) -> DataFrame:
     return PA.audience_size(spark, audience_backfill(spark, source_dir, first, last), first, last)
 

@@ -120,7 +120,7 @@ def rolling_error_rates(attempts: DataFrame, rules: DataFrame) -> DataFrame:
     Responses are calls with a status code; raised calls are not responses.
     Windows of each rule's length start on every whole UTC minute.
     """
-    calls = attempts.where(F.col("status_code").isNotNull()).select(
+    calls = attempts.where(F.col("status_code").isNotNull() & F.col("event_ts").isNotNull()).select(
         "campaign_id", "event_ts", "status_code"
     )
     parts = []
@@ -164,7 +164,7 @@ def sustained_threshold(gauges: DataFrame, rules: DataFrame, min_readings: int =
         if rule["window_minutes"] is None:
             continue
         readings = gauges.where(
-            (F.col("metric") == F.lit(rule["metric"])) & F.col("reading").isNotNull()
+            (F.col("metric") == F.lit(rule["metric"])) & F.col("reading").isNotNull() & F.col("ts").isNotNull()
         ).select("host", "ts", "reading")
         win = F.window("ts", _minutes(rule["window_minutes"]), "1 minute")
         breaks = holds(F.col("reading"), F.lit(rule["comparison"]), F.lit(float(rule["threshold"])))

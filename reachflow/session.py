@@ -74,3 +74,40 @@ def rename_path(spark: SparkSession, src: str, dst: str) -> None:
         raise IOError(f"cannot create {dst}")
     if not fs.rename(s, d):
         raise IOError(f"cannot rename {src} to {dst}")
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Clusters normally install the package on every node; when they do not,
+    this zips the package once per application and ships it with
+    ``addPyFile``, as ``--py-files`` would.
+    """
+    import importlib.util
+    import os
+    import tempfile
+    import zipfile
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    spec = importlib.util.find_spec("reachflow")
+    pkg_dir = os.path.dirname(spec.origin)
+    root = shared_root(spark)
+    local = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local:
+        local = tempfile.mkdtemp(prefix="reachflow-")
+    folder = os.path.join(local, "reachflow", f"pyfiles-{uuid.uuid4().hex[:12]}")
+    os.makedirs(folder, exist_ok=True)
+    archive = os.path.join(folder, "reachflow.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for base, _dirs, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(sc.applicationId)
