@@ -15,6 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reachflow import schemas
 from reachflow.functions.dates import as_date, date_range
 from reachflow.operators import alerts as AL
 from reachflow.operators import audience as A
@@ -79,6 +80,34 @@ def build_audience(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> D
     return PA.build_audience(*audience_tables(spark, source_dir), run_date)
 
 
+def store_build_audience(
+    spark: SparkSession, source_dir: str, run_date=RUN_DATE, campaign_id: str = CAMPAIGN, store: str | None = None
+) -> DataFrame:
+    """The flagship audience, stored as the campaign's snapshot and logged with its size.
+
+    Returns the six audience columns read back from the snapshot.
+    """
+    store = store or new_store(spark, "snapshots")
+    stored, _ = SN.store_audience(spark, build_audience(spark, source_dir, run_date), store, campaign_id, run_date, False)
+    return stored.select(*schemas.AUDIENCE_COLUMNS)
+
+
+def store_scored_audience(
+    spark: SparkSession,
+    source_dir: str,
+    run_date=RUN_DATE,
+    model_version=MODEL,
+    threshold=THRESHOLD,
+    campaign_id: str = CAMPAIGN,
+    store: str | None = None,
+) -> DataFrame:
+    """The score-narrowed audience, stored as the snapshot and logged as score-filtered."""
+    store = store or new_store(spark, "snapshots")
+    audience = scored_audience(spark, source_dir, run_date, model_version, threshold)
+    stored, _ = SN.store_audience(spark, audience, store, campaign_id, run_date, True)
+    return stored.select(*schemas.AUDIENCE_COLUMNS)
+
+
 def audience_latest_first(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
     return PA.audience_latest_first(*audience_tables(spark, source_dir), run_date)
 

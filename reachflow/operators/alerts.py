@@ -156,19 +156,25 @@ def rolling_error_rates(attempts: DataFrame, rules: DataFrame) -> DataFrame:
 def sustained_threshold(gauges: DataFrame, rules: DataFrame, min_readings: int = 3) -> DataFrame:
     """Host windows in which every reading of a metric breaks its limit.
 
-    A window needs at least ``min_readings`` non-NULL readings, all of them
-    beyond the rule's threshold.
+    Readings are joined to the gauge rules on the metric name (the rule
+    table is fixed configuration, broadcast); one windowed aggregation runs
+    per distinct window length.  A window needs at least ``min_readings``
+    non-NULL readings, all of them beyond the rule's threshold.
     """
+    gauge_rules = rules.where(F.col("metric").isin(*GAUGE_METRICS) & F.col("window_minutes").isNotNull())
+    lengths = sorted({r["window_minutes"] for r in rule_rows(gauge_rules, GAUGE_METRICS)})
+    readings = gauges.where(F.col("reading").isNotNull() & F.col("ts").isNotNull()).select(
+        "host", "metric", "ts", "reading"
+    )
     parts = []
-    for rule in rule_rows(rules, GAUGE_METRICS):
-        if rule["window_minutes"] is None:
-            continue
-        readings = gauges.where(
-            (F.col("metric") == F.lit(rule["metric"])) & F.col("reading").isNotNull() & F.col("ts").isNotNull()
-        ).select("host", "ts", "reading")
-        win = F.window("ts", _minutes(rule["window_minutes"]), "1 minute")
-        breaks = holds(F.col("reading"), F.lit(rule["comparison"]), F.lit(float(rule["threshold"])))
-        agg = readings.groupBy("host", win.alias("w")).agg(
+    for minutes in lengths:
+        these = gauge_rules.where(F.col("window_minutes") == F.lit(minutes)).select(
+            "metric", "rule_id", "comparison", "threshold", "severity"
+        )
+        joined = readings.join(F.broadcast(these), "metric")
+        breaks = holds(F.col("reading"), F.col("comparison"), F.col("threshold"))
+        win = F.window("ts", _minutes(minutes), "1 minute")
+        agg = joined.groupBy("host", "rule_id", "severity", win.alias("w")).agg(
             F.count(F.lit(1)).alias("readings"),
             F.count_if(breaks).alias("breaking"),
             F.min("reading").alias("min_reading"),
@@ -177,13 +183,13 @@ def sustained_threshold(gauges: DataFrame, rules: DataFrame, min_readings: int =
         parts.append(
             agg.where((F.col("readings") >= min_readings) & (F.col("breaking") == F.col("readings"))).select(
                 "host",
-                F.lit(rule["rule_id"]).alias("rule_id"),
+                "rule_id",
                 F.col("w.start").alias("window_start"),
                 F.col("w.end").alias("window_end"),
                 F.col("readings").cast("long").alias("readings"),
                 "min_reading",
                 "max_reading",
-                F.lit(rule["severity"]).alias("severity"),
+                "severity",
             )
         )
     return _union(gauges, parts, SUSTAINED_SCHEMA)

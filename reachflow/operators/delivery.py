@@ -146,44 +146,97 @@ def _failed_flags(outcomes: DataFrame) -> DataFrame:
     return outcomes.select(*BATCH_KEY, (F.col("outcome") != F.lit(SENT)).cast("int").alias("failed"))
 
 
+POSITION_CHUNK = 4096
+
+
+def run_positions(flags: DataFrame, chunk: int = POSITION_CHUNK) -> DataFrame:
+    """Each batch's position among its run's logged batches, and failures so far.
+
+    ``pos`` counts from 0 in ``batch_id`` order; ``failed_upto`` counts failed
+    batches at positions up to and including ``pos``.  Batches are ranked
+    inside chunks of ``chunk`` consecutive ids, and each chunk is shifted by
+    the sizes of the run's earlier chunks, so a run with a very large share
+    of all batches is still spread over many tasks.
+    """
+    tagged = flags.withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(chunk)))
+    w_in = Window.partitionBy(*RUN_KEY, "_chunk").orderBy("batch_id")
+    ranked = tagged.withColumn("_rn", F.row_number().over(w_in)).withColumn(
+        "_frun", F.sum("failed").over(w_in.rowsBetween(Window.unboundedPreceding, 0))
+    )
+    sizes = tagged.groupBy(*RUN_KEY, "_chunk").agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("failed").alias("_f")
+    )
+    w_before = Window.partitionBy(*RUN_KEY).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *RUN_KEY,
+        "_chunk",
+        F.coalesce(F.sum("_n").over(w_before), F.lit(0)).alias("_noff"),
+        F.coalesce(F.sum("_f").over(w_before), F.lit(0)).alias("_foff"),
+    )
+    return ranked.join(offsets, RUN_KEY + ["_chunk"]).select(
+        *BATCH_KEY,
+        "failed",
+        (F.col("_noff") + F.col("_rn") - 1).cast("long").alias("pos"),
+        (F.col("_foff") + F.col("_frun")).cast("long").alias("failed_upto"),
+    )
+
+
 def failure_streaks(outcomes: DataFrame, threshold: int = 3) -> DataFrame:
     """Where each run first has ``threshold`` failed batches in a row.
 
-    Batches are ordered by ``batch_id``.  A running count of sent batches
-    numbers the streaks; the running count of failures inside a streak is
-    its length so far.
+    Batches are ordered by ``batch_id``; a sent batch ends a streak.  A
+    failed batch's streak is identified by the number of sent batches
+    before it, so streaks are groups of an ordinary aggregation; the trip
+    is the batch ``threshold - 1`` places after the start of the first long
+    enough streak.
     """
     flags = _failed_flags(outcomes)
-    w_run = Window.partitionBy(*RUN_KEY).orderBy("batch_id").rowsBetween(Window.unboundedPreceding, 0)
-    grouped = flags.withColumn("_streak_id", F.sum(1 - F.col("failed")).over(w_run))
-    w_streak = (
-        Window.partitionBy(*RUN_KEY, "_streak_id")
-        .orderBy("batch_id")
-        .rowsBetween(Window.unboundedPreceding, 0)
+    pos = run_positions(flags)
+    failed = pos.where(F.col("failed") == 1).withColumn(
+        "_streak", F.col("pos") + 1 - F.col("failed_upto")
+    )
+    streaks = failed.groupBy(*RUN_KEY, "_streak").agg(
+        F.count(F.lit(1)).alias("_len"), F.min("pos").alias("_start")
+    )
+    longest = streaks.groupBy(*RUN_KEY).agg(F.max("_len").alias("longest_streak"))
+    trips = (
+        failed.join(streaks.where(F.col("_len") >= threshold), RUN_KEY + ["_streak"])
+        .where(F.col("pos") - F.col("_start") == F.lit(threshold - 1))
+        .groupBy(*RUN_KEY)
+        .agg(F.min("batch_id").alias("trip_batch_id"))
     )
-    lengths = grouped.withColumn("_len", F.sum("failed").over(w_streak))
-    return lengths.groupBy(*RUN_KEY).agg(
-        F.count(F.lit(1)).cast("long").alias("batches"),
-        F.coalesce(F.max("_len"), F.lit(0)).cast("long").alias("longest_streak"),
-        F.min(F.when(F.col("_len") == F.lit(threshold), F.col("batch_id"))).cast("long").alias("trip_batch_id"),
+    batches = flags.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("batches"))
+    return (
+        batches.join(longest, RUN_KEY, "left")
+        .join(trips, RUN_KEY, "left")
+        .select(
+            *RUN_KEY,
+            F.col("batches").cast("long").alias("batches"),
+            F.coalesce("longest_streak", F.lit(0)).cast("long").alias("longest_streak"),
+            F.col("trip_batch_id").cast("long").alias("trip_batch_id"),
+        )
     )
 
 
 def rolling_failure_rate(outcomes: DataFrame, window: int = 20, rate: float = 0.5) -> DataFrame:
-    """Failed batches among each batch and the ``window - 1`` before it.
+    """Failed batches among each batch and the ``window - 1`` logged before it.
 
-    Only batches with a full window are returned; ``tripped`` marks those
-    where at least ``rate * window`` failed.
+    With running failure counts per position, the count over a window is
+    the running count here minus the running count ``window`` places back,
+    found by an equi-join on the position.  Only batches with a full window
+    are returned; ``tripped`` marks those where at least ``rate * window``
+    failed.
     """
-    flags = _failed_flags(outcomes)
-    w = Window.partitionBy(*RUN_KEY).orderBy("batch_id")
-    framed = flags.withColumn("_pos", F.row_number().over(w)).withColumn(
-        "failed_in_window", F.sum("failed").over(w.rowsBetween(-(window - 1), 0))
+    pos = run_positions(_failed_flags(outcomes))
+    back = pos.select(
+        *RUN_KEY, (F.col("pos") + F.lit(window)).alias("pos"), F.col("failed_upto").alias("_back")
     )
-    return framed.where(F.col("_pos") >= window).select(
+    full = pos.where(F.col("pos") >= F.lit(window - 1)).join(back, RUN_KEY + ["pos"], "left")
+    failed_in_window = (F.col("failed_upto") - F.coalesce("_back", F.lit(0))).cast("long")
+    return full.select(
         *BATCH_KEY,
-        F.col("failed_in_window").cast("long").alias("failed_in_window"),
-        (F.col("failed_in_window") >= F.lit(rate * window)).alias("tripped"),
+        failed_in_window.alias("failed_in_window"),
+        (failed_in_window >= F.lit(rate * window)).alias("tripped"),
     )
 
 

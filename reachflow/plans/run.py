@@ -116,9 +116,7 @@ def campaign_run(
     if decision == S.FILTER:
         cfg = config.first()
         audience = PA.scored_audience(audience, scores, d, cfg["model_version"], cfg["score_threshold"])
-    SN.write_snapshot(audience, stores.snapshots, campaign_id, d)
-    snapshot = SN.read_snapshot(spark, stores.snapshots, campaign_id, d)
-    count = snapshot.count()
+    snapshot, count = SN.store_audience(spark, audience, stores.snapshots, campaign_id, d, decision == S.FILTER)
     hist = R.history_for_date(RP.read_report(spark, stores.report), d, window_days).where(
         F.col("campaign_id") == F.lit(campaign_id)
     ).first()

@@ -104,3 +104,48 @@ def read_recipients(
 ) -> DataFrame:
     """Renter id and phone of one snapshot, exactly as stored."""
     return read_snapshot(spark, store, campaign_id, run_date).select("renter_id", "phone")
+
+
+SNAPSHOT_LOG = "_snapshot_log"
+LOG_SCHEMA = "campaign_id string, run_date date, audience_count bigint, ml_filtered boolean"
+
+
+def record_snapshot(
+    spark: SparkSession,
+    store: str,
+    campaign_id: str,
+    run_date: dt.date | str,
+    audience_count: int,
+    ml_filtered: bool,
+) -> None:
+    """Append what a stored snapshot holds: its size and whether scores narrowed it.
+
+    The log lives in a hidden folder of the store, which snapshot reads skip.
+    """
+    row = spark.createDataFrame(
+        [(campaign_id, as_date(run_date), int(audience_count), bool(ml_filtered))], LOG_SCHEMA
+    )
+    row.write.mode("append").parquet(f"{store.rstrip('/')}/{SNAPSHOT_LOG}")
+
+
+def read_snapshot_log(spark: SparkSession, store: str) -> DataFrame:
+    path = f"{store.rstrip('/')}/{SNAPSHOT_LOG}"
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], LOG_SCHEMA)
+    return spark.read.schema(LOG_SCHEMA).parquet(path)
+
+
+def store_audience(
+    spark: SparkSession,
+    audience: DataFrame,
+    store: str,
+    campaign_id: str,
+    run_date: dt.date | str,
+    ml_filtered: bool,
+) -> tuple[DataFrame, int]:
+    """Write the snapshot, count it from storage and log it; returns (rows, count)."""
+    write_snapshot(audience, store, campaign_id, run_date)
+    stored = read_snapshot(spark, store, campaign_id, run_date)
+    count = stored.count()
+    record_snapshot(spark, store, campaign_id, run_date, count, ml_filtered)
+    return stored, count

@@ -84,21 +84,21 @@ def delivery_metrics_stream(spark: SparkSession, source_dir: str, store: str | N
     use_utc(spark)
     store = store or new_store(spark, "delivery-metrics-stream")
     raw, result = f"{store}/calls", f"{store}/metrics"
-    parts = [T.StructField("campaign_id", T.StringType()), T.StructField("run_date", T.DateType())]
-    call_schema = T.StructType([f for f in schemas.ATTEMPT_LOG.fields if f.name not in ("campaign_id", "run_date")])
+    # Partitions are run dates: a micro-batch rebuilds the metrics of every
+    # run on the dates it touched, from all calls stored for those dates.
+    parts = [T.StructField("run_date", T.DateType())]
+    call_schema = T.StructType([f for f in schemas.ATTEMPT_LOG.fields if f.name != "run_date"])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch = batch.persist()
         try:
             if batch.isEmpty():
                 return
-            INC.store_batch(batch, batch_id, raw, ["campaign_id", "run_date"])
-            touched = batch.select("campaign_id", "run_date").distinct()
-            calls = INC.read_raw(batch.sparkSession, raw, call_schema, parts).join(
-                F.broadcast(touched), ["campaign_id", "run_date"], "left_semi"
-            )
+            INC.store_batch(batch, batch_id, raw, ["run_date"])
+            dates = [r["run_date"] for r in batch.select("run_date").distinct().collect()]
+            calls = INC.read_raw(batch.sparkSession, raw, call_schema, parts).where(F.col("run_date").isin(dates))
             metrics = DL.delivery_metrics(calls.select(*[f.name for f in schemas.ATTEMPT_LOG.fields]))
-            INC.overwrite_partitions(metrics, result, ["campaign_id", "run_date"])
+            INC.overwrite_partitions(metrics, result, ["run_date"])
         finally:
             batch.unpersist()
 
