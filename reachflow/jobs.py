@@ -25,7 +25,7 @@ from reachflow.operators import reconcile as RC
 from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
 from reachflow.plans import audience as PA
-from reachflow.session import new_store, use_utc
+from reachflow.session import materialize, new_store, use_utc
 from reachflow.sources import ingest as IG
 from reachflow.sources import ledger as LG
 from reachflow.sources import report as RP
@@ -159,7 +159,7 @@ def audience_size(spark: SparkSession, source_dir: str, first=BACKFILL_FROM, las
 
 
 def segment_targeting(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
-    audience = build_audience(spark, source_dir, run_date)
+    audience = materialize(build_audience(spark, source_dir, run_date))
     return PA.segment_targeting(
         audience,
         _t(spark, source_dir, "renter_send_scores"),
@@ -170,7 +170,7 @@ def segment_targeting(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -
 
 def daily_campaign_plan(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
     return PA.daily_campaign_plan(
-        build_audience(spark, source_dir, run_date),
+        materialize(build_audience(spark, source_dir, run_date)),
         _t(spark, source_dir, "renter_send_scores"),
         _t(spark, source_dir, "campaign_config"),
         _t(spark, source_dir, "run_report"),

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reachflow.functions import responses as RS
+from reachflow.session import materialize
 
 CALL_KEY = ["campaign_id", "dag_run_id", "batch_id", "attempt"]
 BATCH_KEY = ["campaign_id", "dag_run_id", "batch_id"]
@@ -158,7 +159,7 @@ def run_positions(flags: DataFrame, chunk: int = POSITION_CHUNK) -> DataFrame:
     the sizes of the run's earlier chunks, so a run with a very large share
     of all batches is still spread over many tasks.
     """
-    tagged = flags.withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(chunk)))
+    tagged = materialize(flags.withColumn("_chunk", F.floor(F.col("batch_id") / F.lit(chunk))))
     w_in = Window.partitionBy(*RUN_KEY, "_chunk").orderBy("batch_id")
     ranked = tagged.withColumn("_rn", F.row_number().over(w_in)).withColumn(
         "_frun", F.sum("failed").over(w_in.rowsBetween(Window.unboundedPreceding, 0))
@@ -205,7 +206,7 @@ def failure_streaks(outcomes: DataFrame, threshold: int = 3) -> DataFrame:
         .groupBy(*RUN_KEY)
         .agg(F.min("batch_id").alias("trip_batch_id"))
     )
-    batches = flags.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("batches"))
+    batches = pos.groupBy(*RUN_KEY).agg(F.count(F.lit(1)).alias("batches"))
     return (
         batches.join(longest, RUN_KEY, "left")
         .join(trips, RUN_KEY, "left")

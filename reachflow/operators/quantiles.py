@@ -15,6 +15,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from reachflow.session import materialize
+
 HISTOGRAM_BUCKETS = 4096
 
 
@@ -39,8 +41,11 @@ def exact_quantiles(
     """
     g = list(group_cols)
     names = list(names) if names else [_qname(q) for q in quantiles]
-    vals = df.select(*g, F.col(value_col).cast("double").alias("v")).where(
-        F.col("v").isNotNull() & ~F.isnan("v")
+    # Three passes read the values; materialize them once.
+    vals = materialize(
+        df.select(*g, F.col(value_col).cast("double").alias("v")).where(
+            F.col("v").isNotNull() & ~F.isnan("v")
+        )
     )
     stats = vals.groupBy(*g).agg(
         F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")

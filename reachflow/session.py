@@ -111,3 +111,14 @@ def ship_package(spark: SparkSession) -> None:
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
     sc.addPyFile(archive)
     _SHIPPED.add(sc.applicationId)
+
+
+def materialize(df):
+    """Compute ``df`` once into the shared checkpoint folder and cut its lineage.
+
+    Used where a plan reads the same input more than once (numbering,
+    quantiles, ordered positions), so the input is not recomputed per read
+    and survives the loss of an executor.
+    """
+    shared_root(df.sparkSession)
+    return df.checkpoint(eager=True)
