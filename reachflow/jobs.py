@@ -178,6 +178,11 @@ def daily_campaign_plan(spark: SparkSession, source_dir: str, run_date=RUN_DATE)
     )
 
 
+def plan_messages(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
+    """Notification rows for the day's plan: scores late, size anomaly, empty audience."""
+    return R.plan_messages(daily_campaign_plan(spark, source_dir, run_date), run_date)
+
+
 def activity_window(spark: SparkSession, source_dir: str, run_date=RUN_DATE) -> DataFrame:
     return A.activity_window(_t(spark, source_dir, "renter_activity"), run_date)
 
@@ -368,6 +373,11 @@ def failure_streaks(spark: SparkSession, source_dir: str, threshold=3) -> DataFr
     return DL.failure_streaks(batch_outcomes(spark, source_dir), threshold)
 
 
+def breaker_messages(spark: SparkSession, source_dir: str, threshold=3) -> DataFrame:
+    """Notification rows for runs whose batches failed ``threshold`` times in a row."""
+    return R.breaker_messages(failure_streaks(spark, source_dir, threshold))
+
+
 def rolling_failure_rate(spark: SparkSession, source_dir: str, window=20, rate=0.5) -> DataFrame:
     return DL.rolling_failure_rate(batch_outcomes(spark, source_dir), window, rate)
 

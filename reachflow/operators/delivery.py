@@ -132,6 +132,35 @@ def batch_outcomes(attempts: DataFrame, max_attempts: int = RS.MAX_ATTEMPTS) ->
     )
 
 
+SENT_UNRECORDED = "sent_unrecorded"
+
+
+def mark_unrecorded(outcomes: DataFrame, batches: DataFrame, ledger: DataFrame) -> DataFrame:
+    """Relabel sent batches whose members the ledger lacks as ``sent_unrecorded``.
+
+    ``batches`` is a stored batch table (campaign_id, run_date, dag_run_id,
+    batch_id, renter_id).  Such a batch reached the provider but a rerun
+    would send it again, so it counts as failed and carries a duplicate
+    risk.
+    """
+    recorded = ledger.select("campaign_id", "run_date", "renter_id").distinct().withColumn("_rec", F.lit(1))
+    members = batches.select("campaign_id", "run_date", "dag_run_id", "batch_id", "renter_id").join(
+        recorded, ["campaign_id", "run_date", "renter_id"], "left"
+    )
+    missing = (
+        members.groupBy(*BATCH_KEY)
+        .agg(F.count_if(F.col("_rec").isNull()).alias("_missing"))
+        .where(F.col("_missing") > 0)
+        .withColumn("_unrecorded", F.lit(True))
+        .select(*BATCH_KEY, "_unrecorded")
+    )
+    joined = outcomes.join(missing, BATCH_KEY, "left")
+    outcome = F.when(
+        (F.col("outcome") == F.lit(SENT)) & F.coalesce("_unrecorded", F.lit(False)), F.lit(SENT_UNRECORDED)
+    ).otherwise(F.col("outcome"))
+    return joined.withColumn("outcome", outcome).drop("_unrecorded")
+
+
 def send_totals(outcomes: DataFrame) -> DataFrame:
     """Recipients sent and failed per run, from batch outcomes."""
     sent = F.col("outcome") == F.lit(SENT)

@@ -26,13 +26,16 @@ def _successful(report: DataFrame) -> DataFrame:
     return report.where(F.col("status") == F.lit(SUCCESS))
 
 
-def historical_average(report: DataFrame, window_days: int = HISTORY_DAYS) -> DataFrame:
+def historical_average(
+    report: DataFrame, window_days: int = HISTORY_DAYS, prior_only: bool = False
+) -> DataFrame:
     """Mean audience of a campaign's successful runs dated ``d - w`` onward.
 
-    One row per distinct (campaign_id, run_date).  There is no upper date
-    bound: same-day reruns and later days count.  Daily sums per campaign
-    form a small table; a range frame ``[d - w, +inf)`` over it replaces a
-    self-join of every run with every other.
+    One row per distinct (campaign_id, run_date).  By default there is no
+    upper date bound: same-day reruns and later days count.  With
+    ``prior_only`` only days before ``d`` count.  Daily sums per campaign
+    form a small table; a range frame over it replaces a self-join of every
+    run with every other.
     """
     keys = report.select("campaign_id", "run_date").distinct()
     daily = (
@@ -47,7 +50,7 @@ def historical_average(report: DataFrame, window_days: int = HISTORY_DAYS) -> Da
     w = (
         Window.partitionBy("campaign_id")
         .orderBy(F.unix_date("run_date"))
-        .rangeBetween(-window_days, Window.unboundedFollowing)
+        .rangeBetween(-window_days, -1 if prior_only else Window.unboundedFollowing)
     )
     hist = days.select(
         "campaign_id",
@@ -251,6 +254,54 @@ def run_summaries(report: DataFrame) -> DataFrame:
     )
 
 
+def _avg_text(col: str):
+    # Round half to even before formatting, as Python's round() does.
+    return F.format_string("%.1f", F.bround(F.col(col), 1))
+
+
+def plan_messages(plan: DataFrame, run_date) -> DataFrame:
+    """Notification rows for a day's campaign plan decisions.
+
+    ``scores_late`` when a scored campaign lacks fresh scores and skips or
+    fails, ``anomaly`` when the size gate fails, ``skipped`` for an empty
+    audience; campaigns that pass produce no message.
+    """
+    d = F.lit(as_date(run_date)).cast("string")
+    late = F.col("score_decision").isin("skip", "fail")
+    kind = (
+        F.when(late, F.lit("scores_late"))
+        .when(F.col("gate") == "fail", F.lit("anomaly"))
+        .when(F.col("gate") == "skip", F.lit("skipped"))
+    )
+    text = (
+        F.when(late, F.format_string("Campaign %s for %s: no fresh scores, %s", F.col("campaign_id"), d, F.col("score_decision")))
+        .when(
+            F.col("gate") == "fail",
+            F.format_string(
+                "Campaign %s for %s: audience %d is over twice the recent mean %s",
+                F.col("campaign_id"), d, F.col("audience_count"), _avg_text("hist_avg"),
+            ),
+        )
+        .otherwise(F.format_string("Campaign %s for %s: empty audience, skipped", F.col("campaign_id"), d))
+    )
+    return plan.where(kind.isNotNull()).select(
+        "campaign_id", F.lit(as_date(run_date)).alias("run_date"), kind.alias("kind"), text.alias("message")
+    )
+
+
+def breaker_messages(streaks: DataFrame) -> DataFrame:
+    """``breaker_open`` notification rows for runs whose failure streak tripped."""
+    return streaks.where(F.col("trip_batch_id").isNotNull()).select(
+        "campaign_id",
+        "dag_run_id",
+        F.lit("breaker_open").alias("kind"),
+        F.format_string(
+            "Run %s of %s: %d failed batches in a row, first reached at batch %d",
+            F.col("dag_run_id"), F.col("campaign_id"), F.col("longest_streak"), F.col("trip_batch_id"),
+        ).alias("message"),
+    )
+
+
 def run_windows(report: DataFrame) -> DataFrame:
     """Every reported run date's UTC cutoffs."""
     dates = report.select("run_date").where(F.col("run_date").isNotNull()).distinct()

@@ -99,3 +99,38 @@ def test_metrics_retries_by_cause(spark):
     rows = [(0, 0, 429, None), (0, 1, 503, None), (0, 2, None, None), (0, 3, 200, None), (1, 0, 200, None)]
     m = DL.delivery_metrics(calls(spark, rows + rows)).first()
     assert (m.batches, m.attempts, m.retries, m.retries_429, m.retries_5xx, m.retries_exception) == (2, 5, 3, 1, 1, 1)
+
+
+def test_prior_only_history_ignores_same_and_later_days(spark):
+    rows = [("c", dt.date(2026, 10, 20), 10, "a", "success"), ("c", dt.date(2026, 10, 28), 30, "b", "success"),
+            ("c", dt.date(2026, 10, 29), 50, "c", "success")]
+    h = {r.run_date: r.hist_avg for r in R.historical_average(report(spark, rows), prior_only=True).collect()}
+    assert h[dt.date(2026, 10, 28)] == 10.0 and h[dt.date(2026, 10, 20)] == 0.0
+
+
+def test_unrecorded_sent_batches_are_relabelled(spark):
+    rows = [(0, 0, 200, None), (1, 0, 200, None), (2, 0, 400, None)]
+    outcomes = DL.batch_outcomes(calls(spark, rows))
+    members = spark.createDataFrame(
+        [("c", dt.date(2026, 10, 28), "run", b, f"r{b}{i}") for b in range(3) for i in range(2)],
+        "campaign_id string, run_date date, dag_run_id string, batch_id long, renter_id string",
+    )
+    ledger = spark.createDataFrame([("c", dt.date(2026, 10, 28), "r00"), ("c", dt.date(2026, 10, 28), "r01"),
+                                    ("c", dt.date(2026, 10, 28), "r10")], schemas.SENT_LEDGER)
+    got = {r.batch_id: r.outcome for r in DL.mark_unrecorded(outcomes, members, ledger).collect()}
+    assert got == {0: DL.SENT, 1: DL.SENT_UNRECORDED, 2: DL.PERMANENT_FAILURE}
+
+
+def test_plan_and_breaker_messages(spark):
+    plan = spark.createDataFrame(
+        [("a", "skip", None, 0.0, "skip"), ("b", "filter", 500, 102.25, "fail"), ("c", "filter", 0, 0.0, "skip"),
+         ("d", "send_unfiltered", 10, 9.0, "pass")],
+        "campaign_id string, score_decision string, audience_count long, hist_avg double, gate string",
+    )
+    msgs = {r.campaign_id: (r.kind, r.message) for r in R.plan_messages(plan, dt.date(2026, 10, 28)).collect()}
+    assert set(msgs) == {"a", "b", "c"}
+    assert msgs["a"][0] == "scores_late" and msgs["c"][0] == "skipped"
+    assert msgs["b"][0] == "anomaly" and "102.2" in msgs["b"][1]
+    rows = [(b, 0, 400, None) for b in range(4)]
+    br = R.breaker_messages(DL.failure_streaks(DL.batch_outcomes(calls(spark, rows)))).collect()
+    assert len(br) == 1 and br[0].kind == "breaker_open"
