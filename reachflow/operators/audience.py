@@ -28,6 +28,18 @@ INACTIVE_DAYS = 30
 # -- activity -------------------------------------------------------------
 
 
+def event_date_range(activity: DataFrame, first: dt.date, last_exclusive: dt.date):
+    """A partition filter on ``event_date`` when the input is the ingested table.
+
+    The ingested activity table is partitioned by UTC event date; filtering
+    that column as well as the timestamp lets Spark skip every day folder
+    outside the window instead of scanning the whole history.
+    """
+    if "event_date" not in activity.columns:
+        return F.lit(True)
+    return (F.col("event_date") >= F.lit(first)) & (F.col("event_date") < F.lit(last_exclusive))
+
+
 def activity_window(
     activity: DataFrame, run_date: dt.date | str, days: int = WINDOW_DAYS
 ) -> DataFrame:
@@ -35,8 +47,10 @@ def activity_window(
 
     The event type must equal ``search`` exactly; repeated rows are kept.
     """
+    d = as_date(run_date)
     return activity.where(
-        (F.col("event_type") == F.lit(SEARCH))
+        event_date_range(activity, d - dt.timedelta(days=days), d)
+        & (F.col("event_type") == F.lit(SEARCH))
         & (F.col("event_timestamp") >= midnight_lit(run_date, -days))
         & (F.col("event_timestamp") < midnight_lit(run_date))
     )

@@ -99,7 +99,8 @@ def backfill_counts(
     d1, d2 = as_date(first), as_date(last)
     daily = (
         activity.where(
-            (F.col("event_type") == F.lit(A.SEARCH))
+            A.event_date_range(activity, d1 - dt.timedelta(days=days), d2)
+            & (F.col("event_type") == F.lit(A.SEARCH))
             & (F.col("event_timestamp") >= F.lit(midnight(d1, -days)))
             & (F.col("event_timestamp") < F.lit(midnight(d2)))
             & F.col("renter_id").isNotNull()
@@ -142,11 +143,12 @@ def audience_backfill(
         (F.col("last_login") < midnight_of("run_date", -A.INACTIVE_DAYS))
         & (F.col("dnd_until").isNull() | (F.col("dnd_until") < midnight_of("run_date")))
     )
-    latest = A.pick_latest_profile(paired.drop("search_count"), ["run_date"])
-    with_counts = latest.select("renter_id", "run_date", "email", "phone", "last_login").join(
-        counts, ["renter_id", "run_date"], "inner"
+    # The count is the same on every row of a (renter, run date) group, so it
+    # rides along in the pick instead of being joined back.
+    latest = A.pick_latest_profile(
+        paired.select("renter_id", "run_date", "email", "phone", "last_login", "search_count"), ["run_date"]
     )
-    kept = A.exclude_suppressed(with_counts, suppressions)
+    kept = A.exclude_suppressed(latest, suppressions)
     return kept.select(
         "run_date",
         "renter_id",
