@@ -63,6 +63,16 @@ def list_files(spark: SparkSession, folder: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
 
 
+def list_dirs(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the folders directly inside a folder (metadata only)."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(hpath):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()]
+
+
 def rename_path(spark: SparkSession, src: str, dst: str) -> None:
     """Rename a file written by this job (used to give exports fixed names)."""
     jvm = spark.sparkContext._jvm

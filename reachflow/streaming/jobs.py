@@ -18,7 +18,7 @@ from reachflow import schemas
 from reachflow.functions.dates import utc_date
 from reachflow.operators import alerts as AL
 from reachflow.operators import delivery as DL
-from reachflow.session import new_store, use_utc
+from reachflow.session import list_dirs, new_store, use_utc
 from reachflow.sources import ingest as IG
 from reachflow.sources.tables import read_source
 from reachflow.streaming import incremental as INC
@@ -119,8 +119,9 @@ def _window_alert_stream(
 
     Windows are at most a day long, so rows of day ``e`` only affect windows
     starting on ``e - 1`` or ``e``; those result days are rebuilt from the
-    stored rows of the days around them and replaced one day folder at a
-    time, so an alert that a late row cancels also disappears.
+    stored rows of the days around them.  Days that still have alerts are
+    replaced in one dynamic-overwrite job; a stored day whose alerts a late
+    row cancelled is replaced by an empty folder, so stale alerts vanish.
     """
     raw, result = f"{store}/rows", f"{store}/alerts"
     schema = schemas.SOURCES[table]
@@ -142,13 +143,18 @@ def _window_alert_stream(
                 F.col(WINDOW_DAY).isin(result_days)
             ).persist()
             try:
+                with_alerts = {r[WINDOW_DAY] for r in alerts.select(WINDOW_DAY).distinct().collect()}
+                if with_alerts:
+                    INC.overwrite_partitions(alerts, result, [WINDOW_DAY])
+                stored_days = {
+                    name.split("=", 1)[1]
+                    for name in list_dirs(rows.sparkSession, result)
+                    if name.startswith(f"{WINDOW_DAY}=")
+                }
+                empty = alerts.limit(0).drop(WINDOW_DAY)
                 for d in result_days:
-                    (
-                        alerts.where(F.col(WINDOW_DAY) == F.lit(d))
-                        .drop(WINDOW_DAY)
-                        .write.mode("overwrite")
-                        .parquet(f"{result}/{WINDOW_DAY}={d.isoformat()}")
-                    )
+                    if d not in with_alerts and d.isoformat() in stored_days:
+                        empty.write.mode("overwrite").parquet(f"{result}/{WINDOW_DAY}={d.isoformat()}")
             finally:
                 alerts.unpersist()
         finally:

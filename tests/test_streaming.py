@@ -71,3 +71,26 @@ def test_alert_stream_restart_equals_batch(spark, sf01, scratch):
     final = SJ.rolling_error_rates_stream(spark, source, store)
     expected = jobs.rolling_error_rates(spark, sf01)
     assert final.exceptAll(expected).count() == 0 and expected.exceptAll(final).count() == 0
+
+
+def test_late_rows_can_cancel_an_alert(spark, scratch):
+    import datetime as dt
+
+    from reachflow import schemas
+
+    base = dt.datetime(2026, 10, 28, 5, 0, tzinfo=dt.timezone.utc)
+
+    def call(i, code):
+        return ("c1", dt.date(2026, 10, 28), "run", i, 0, 100, code, None, None, 5.0, base + dt.timedelta(seconds=i))
+
+    source = f"{scratch}/live"
+    rules = spark.createDataFrame([("provider_5xx", "error_5xx_rate", ">", 0.05, 10, "P1")], schemas.ALERT_RULES)
+    rules.coalesce(1).write.parquet(f"{source}/alert_rules.parquet")
+    folder = f"{source}/attempt_log.parquet"
+    first = spark.createDataFrame([call(0, 503), call(1, 200)], schemas.ATTEMPT_LOG)
+    late = spark.createDataFrame([call(i, 200) for i in range(2, 40)], schemas.ATTEMPT_LOG)
+    first.coalesce(1).write.parquet(folder)
+    store = f"{scratch}/store"
+    assert SJ.rolling_error_rates_stream(spark, source, store).count() > 0
+    late.coalesce(1).write.mode("append").parquet(folder)
+    assert SJ.rolling_error_rates_stream(spark, source, store).count() == 0
