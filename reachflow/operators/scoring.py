@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reachflow.functions.dates import as_date, midnight_lit, utc_date
+from reachflow.functions.dates import midnight_lit, utc_date
 from reachflow.operators.quantiles import approx_quantiles, exact_quantiles
 
 PROB = "predicted_conversion_probability"
@@ -234,7 +234,3 @@ def score_drift(scores: DataFrame) -> DataFrame:
 def model_threshold_config(config: DataFrame) -> DataFrame:
     """Configured campaigns with their model and threshold (possibly NULL)."""
     return config.select("campaign_id", "model_version", F.col("score_threshold").cast("double"))
-
-
-def run_date_lit(run_date: dt.date | str):
-    return F.lit(as_date(run_date))

@@ -9,14 +9,11 @@ audience, or build it for a whole range of run dates in one job.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from reachflow import schemas
-from reachflow.functions.dates import as_date, date_range, midnight, midnight_of, utc_date
+from reachflow.functions.dates import as_date, midnight, midnight_of, utc_date
 from reachflow.functions.text import is_present
 from reachflow.operators import audience as A
 from reachflow.operators import runs as R
@@ -272,23 +269,3 @@ def daily_campaign_plan(
         avg.alias("hist_avg"),
         gate.alias("gate"),
     )
-
-
-EMPTY_AUDIENCE = T.StructType(schemas.AUDIENCE.fields)
-
-
-def audience_dates(dates: Sequence[dt.date | str]) -> list[dt.date]:
-    return [as_date(d) for d in dates]
-
-
-__all__ = [
-    "build_audience",
-    "audience_latest_first",
-    "scored_audience",
-    "audience_backfill",
-    "backfill_counts",
-    "audience_size",
-    "segment_targeting",
-    "daily_campaign_plan",
-    "date_range",
-]

@@ -119,3 +119,11 @@ def test_resume_plan_covers_only_the_unsent(spark, scratch):
     plan = SEND.resume_send_plan(spark, recipients(spark, 130), "c1", D, "run9", st).collect()
     assert len(plan) == 100 and {r.batch_id for r in plan} == {0}
     assert not {r.renter_id for r in plan} & {f"r{i}" for i in range(30)}
+
+
+def test_wave_count_is_bounded(spark, scratch):
+    st = stores(scratch)
+    r = send(spark, recipients(spark, 1000), st, {}, wave_batches=1, max_waves=3)
+    t = totals(r)
+    assert t["total_sent"] == 1000 and t["batches"] == 10
+    assert r.waves == 3
