@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from reachflow.operators import delivery as DL
 from reachflow.operators import runs as R
+from reachflow.session import bounded_broadcast
 
 MAX_RULES = 10_000
 PROVIDER_METRICS = {"error_5xx_rate": "5xx", "rate_limited_rate": "429"}
@@ -104,7 +105,7 @@ def run_alerts(
     per_run_rules = rules.where(F.col("window_minutes").isNull()).select(
         "rule_id", "metric", "comparison", "threshold", "severity"
     )
-    joined = long.join(F.broadcast(per_run_rules), "metric")
+    joined = long.join(bounded_broadcast(per_run_rules, MAX_RULES), "metric")
     return joined.where(holds(F.col("metric_value"), F.col("comparison"), F.col("threshold"))).select(
         "campaign_id", "run_date", "dag_run_id", "rule_id", "metric_value", "threshold", "severity"
     )
@@ -171,7 +172,7 @@ def sustained_threshold(gauges: DataFrame, rules: DataFrame, min_readings: int =
         these = gauge_rules.where(F.col("window_minutes") == F.lit(minutes)).select(
             "metric", "rule_id", "comparison", "threshold", "severity"
         )
-        joined = readings.join(F.broadcast(these), "metric")
+        joined = readings.join(bounded_broadcast(these, MAX_RULES), "metric")
         breaks = holds(F.col("reading"), F.col("comparison"), F.col("threshold"))
         win = F.window("ts", _minutes(minutes), "1 minute")
         agg = joined.groupBy("host", "rule_id", "severity", win.alias("w")).agg(

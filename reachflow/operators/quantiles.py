@@ -1,11 +1,12 @@
 """Exact and approximate quantiles per group without gathering a group.
 
 Spark's exact ``percentile`` keeps every value of a group in one task.
-:func:`exact_quantiles` instead finds the ranks it needs in two passes:
-a fixed-width histogram per group locates the buckets that hold the
-wanted ranks, and only the values of those few buckets are ranked, after
-collapsing repeated values into counts.  Work is spread over all tasks and
-no group is ever materialized whole.
+:func:`exact_quantiles` instead narrows down to the ranks it needs: a
+fixed-width histogram per group locates the buckets holding the wanted
+ranks, a second histogram over each such bucket's own range locates the
+sub-buckets, and only the values of those few sub-buckets are ranked,
+after collapsing repeated values into counts.  Work is spread over all
+tasks and no group is ever materialized whole.
 """
 
 from __future__ import annotations
@@ -92,15 +93,36 @@ def exact_quantiles(
     located = ranks.join(cum, g).where(
         (F.col("r") >= F.col("before")) & (F.col("r") < F.col("upto"))
     ).select(*g, "qi", "side", "r", "b", "before")
+    # Second level: split each wanted bucket again over its own min..max, so
+    # values crowded into one first-level bucket are still spread out.
     wanted_buckets = located.select(*g, "b").distinct()
-    in_buckets = with_bucket.join(wanted_buckets, g + ["b"], "left_semi")
-    counted = in_buckets.groupBy(*g, "b", "v").agg(F.count(F.lit(1)).alias("k"))
-    wv = Window.partitionBy(*g, "b").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    in_buckets = with_bucket.join(wanted_buckets, g + ["b"], "left_semi").select(*g, "b", "v")
+    spans = in_buckets.groupBy(*g, "b").agg(F.min("v").alias("blo"), F.max("v").alias("bhi"))
+    bwidth = F.col("bhi") - F.col("blo")
+    sub = F.when(
+        bwidth > 0,
+        F.least(
+            F.floor((F.col("v") - F.col("blo")) / bwidth * F.lit(buckets)).cast("int"),
+            F.lit(buckets - 1),
+        ),
+    ).otherwise(F.lit(0))
+    with_sub = in_buckets.join(spans, g + ["b"]).withColumn("b2", sub)
+    hist2 = with_sub.groupBy(*g, "b", "b2").agg(F.count(F.lit(1)).alias("c2"))
+    w2 = Window.partitionBy(*g, "b").orderBy("b2").rowsBetween(Window.unboundedPreceding, 0)
+    cum2 = hist2.withColumn("upto2", F.sum("c2").over(w2)).withColumn("before2", F.col("upto2") - F.col("c2"))
+    rel = F.col("r") - F.col("before")
+    located2 = located.join(cum2, g + ["b"]).where(
+        (rel >= F.col("before2")) & (rel < F.col("upto2"))
+    ).select(*g, "qi", "side", "r", "b", "b2", (F.col("before") + F.col("before2")).alias("before"))
+    wanted_subs = located2.select(*g, "b", "b2").distinct()
+    in_subs = with_sub.join(wanted_subs, g + ["b", "b2"], "left_semi")
+    counted = in_subs.groupBy(*g, "b", "b2", "v").agg(F.count(F.lit(1)).alias("k"))
+    wv = Window.partitionBy(*g, "b", "b2").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     ranked = counted.withColumn("vupto", F.sum("k").over(wv)).withColumn(
         "vbefore", F.col("vupto") - F.col("k")
     )
     picked = (
-        located.join(ranked, g + ["b"])
+        located2.join(ranked, g + ["b", "b2"])
         .where(
             (F.col("r") - F.col("before") >= F.col("vbefore"))
             & (F.col("r") - F.col("before") < F.col("vupto"))

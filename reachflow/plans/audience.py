@@ -18,6 +18,7 @@ from reachflow.functions.text import is_present
 from reachflow.operators import audience as A
 from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
+from reachflow.session import bounded_broadcast
 
 MAX_CAMPAIGNS = 100_000
 
@@ -211,11 +212,11 @@ def segment_targeting(
     scored_cfg = cfg.where(F.col("model_version").isNotNull())
     models = scored_cfg.select("model_version").distinct()
     latest = S.pick_latest_score(
-        S.scores_for_day(scores, run_date).join(F.broadcast(models), "model_version", "left_semi")
+        S.scores_for_day(scores, run_date).join(bounded_broadcast(models, max_campaigns), "model_version", "left_semi")
     )
     members = latest.join(audience.select("renter_id"), "renter_id", "left_semi")
     scored = (
-        members.join(F.broadcast(scored_cfg), "model_version", "inner")
+        members.join(bounded_broadcast(scored_cfg, max_campaigns), "model_version", "inner")
         .where(F.col(S.PROB) >= F.col("score_threshold"))
         .select("campaign_id", "renter_id", "model_version", S.PROB)
     )

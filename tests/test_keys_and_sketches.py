@@ -65,3 +65,12 @@ def test_conform_rejects_missing_and_mistyped(spark):
         except SchemaMismatch:
             continue
         raise AssertionError("mismatch not detected")
+
+
+def test_exact_quantiles_with_crowded_values_and_an_outlier(spark):
+    rng = np.random.default_rng(11)
+    vals = np.concatenate([rng.random(4000) * 1e-6, [1e9], np.full(300, 5e-7)])
+    df = spark.createDataFrame([("g", float(v)) for v in vals], "g string, v double")
+    r = Q.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.999], ["a", "b", "c"]).first()
+    for q, got in ((0.25, r.a), (0.5, r.b), (0.999, r.c)):
+        assert np.isclose(got, np.percentile(vals, q * 100), rtol=1e-12, atol=0)
