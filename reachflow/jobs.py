@@ -291,6 +291,12 @@ def holdout_split(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share
     return BT.holdout_split(build_audience(spark, source_dir, run_date), PA.campaign_id_list(config), share)
 
 
+def holdout_lift(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share=0.1, days=7) -> DataFrame:
+    """Application starts within ``days`` of the run, messaged against held out."""
+    split = holdout_split(spark, source_dir, run_date, share)
+    return BT.holdout_lift(split, _t(spark, source_dir, "renter_activity"), run_date, days)
+
+
 # -- run history ------------------------------------------------------------
 
 
@@ -428,6 +434,10 @@ def approx_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return RC.approx_reach(_t(spark, source_dir, "provider_deliveries"))
 
 
+def reach_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return RC.reach_by_channel(_t(spark, source_dir, "provider_deliveries"), _t(spark, source_dir, "campaign_config"))
+
+
 def union_sent_ids(spark: SparkSession, source_dir: str) -> DataFrame:
     return RC.union_sent_ids(_t(spark, source_dir, "sent_ledger"), _t(spark, source_dir, "provider_deliveries"))
 

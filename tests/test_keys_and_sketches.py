@@ -74,3 +74,25 @@ def test_exact_quantiles_with_crowded_values_and_an_outlier(spark):
     r = Q.exact_quantiles(df, ["g"], "v", [0.25, 0.5, 0.999], ["a", "b", "c"]).first()
     for q, got in ((0.25, r.a), (0.5, r.b), (0.999, r.c)):
         assert np.isclose(got, np.percentile(vals, q * 100), rtol=1e-12, atol=0)
+
+
+def test_holdout_lift_against_brute_force(spark, sf01):
+    import datetime as dt
+
+    import pandas as pd
+
+    from reachflow import jobs
+
+    d = dt.date(2026, 10, 20)
+    split = jobs.holdout_split(spark, sf01, d, 0.3).toPandas()
+    act = pd.read_parquet(f"{sf01}/renter_activity.parquet")
+    ts = pd.to_datetime(act["event_timestamp"], utc=True)
+    lo, hi = pd.Timestamp("2026-10-20", tz="UTC"), pd.Timestamp("2026-10-27", tz="UTC")
+    conv = set(act[(act["event_type"] == "application_start") & (ts >= lo) & (ts < hi)]["renter_id"].dropna())
+    got = {r.campaign_id: r for r in jobs.holdout_lift(spark, sf01, d, 0.3).collect()}
+    for c, g in split.groupby("campaign_id"):
+        sent, held = g[~g["holdout"]], g[g["holdout"]]
+        r = got[c]
+        assert (r.members_messaged, r.members_held_out) == (len(sent), len(held))
+        assert r.converted_messaged == sent["renter_id"].isin(conv).sum()
+        assert r.converted_held_out == held["renter_id"].isin(conv).sum()

@@ -127,3 +127,13 @@ def test_wave_count_is_bounded(spark, scratch):
     t = totals(r)
     assert t["total_sent"] == 1000 and t["batches"] == 10
     assert r.waves == 3
+
+
+def test_holdout_members_are_not_sent(spark, scratch):
+    st = stores(scratch)
+    r = send(spark, recipients(spark, 2000), st, {}, holdout_share=0.1)
+    t = totals(r)
+    held = spark.read.parquet(f"{r.batch_table}-holdout")
+    sent = LG.read_ledger(spark, st.ledger, "c1", D)
+    assert t["total_sent"] + t["total_skipped"] == 2000 and t["total_skipped"] == held.count()
+    assert 120 <= held.count() <= 280 and held.join(sent, "renter_id").count() == 0
