@@ -39,7 +39,25 @@ def quarantined(activity: DataFrame) -> DataFrame:
     return activity.where(no_id | no_ts).withColumn("reason", reason)
 
 
-def ingest_activity(activity: DataFrame, events_store: str, quarantine_store: str) -> None:
+FILES_PER_DAY = 8
+
+
+def clustered_by_day(events: DataFrame, files_per_day: int = FILES_PER_DAY) -> DataFrame:
+    """Spread each event date over ``files_per_day`` files, sorted for pruning.
+
+    The salt hashes renter and time, so one busy renter is spread too; rows
+    are sorted by event type and renter inside each file, so parquet
+    statistics let a ``search`` filter skip whole row groups.
+    """
+    salt = F.pmod(F.xxhash64("renter_id", "event_timestamp"), F.lit(files_per_day))
+    return events.repartition(F.col("event_date"), salt).sortWithinPartitions(
+        "event_date", "event_type", "renter_id", "event_timestamp"
+    )
+
+
+def ingest_activity(
+    activity: DataFrame, events_store: str, quarantine_store: str, files_per_day: int = FILES_PER_DAY
+) -> None:
     """Store usable rows by event date and quarantine the rest.
 
     Event-date partitions present in the input are replaced (dynamic
@@ -48,7 +66,7 @@ def ingest_activity(activity: DataFrame, events_store: str, quarantine_store: st
     lands in the partition of its own event date.
     """
     (
-        usable(activity)
+        clustered_by_day(usable(activity), files_per_day)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("event_date")
