@@ -130,3 +130,25 @@ def campaign_run(
         sleep=sleep, **send_options,
     )
     return finish("success", count, result.totals)
+
+
+def run_campaigns(
+    spark: SparkSession,
+    tables: dict[str, DataFrame],
+    run_date: dt.date | str,
+    dag_run_id: str,
+    client_factory: SEND.ProviderFactory,
+    stores: RunStores,
+    **options,
+) -> DataFrame:
+    """Run every configured campaign for one date, one after another.
+
+    Campaigns run in turn because they share the provider's rate limit.
+    Returns the report rows of this run id for the date.
+    """
+    for campaign_id in PA.campaign_id_list(tables["campaign_config"]):
+        campaign_run(spark, tables, campaign_id, run_date, dag_run_id, client_factory, stores, **options)
+    d = as_date(run_date)
+    return RP.read_report(spark, stores.report).where(
+        (F.col("run_date") == F.lit(d)) & (F.col("dag_run_id") == F.lit(dag_run_id))
+    )

@@ -137,3 +137,25 @@ def test_holdout_members_are_not_sent(spark, scratch):
     sent = LG.read_ledger(spark, st.ledger, "c1", D)
     assert t["total_sent"] + t["total_skipped"] == 2000 and t["total_skipped"] == held.count()
     assert 120 <= held.count() <= 280 and held.join(sent, "renter_id").count() == 0
+
+
+def test_run_campaigns_reports_every_campaign(spark, sf001, scratch):
+    from reachflow.plans import run as RUN
+
+    stores_ = RUN.RunStores(*(f"{scratch}/{n}" for n in ("snapshots", "ledger", "attempts", "batches", "report")))
+    tables = RUN.source_tables(spark, sf001)
+    factory = functools.partial(ScriptedProvider, {})
+    rows = RUN.run_campaigns(spark, tables, D, "daily", factory, stores_, sleep=None).collect()
+    configured = {r.campaign_id for r in tables["campaign_config"].collect()}
+    assert {r.campaign_id for r in rows} == configured
+    for r in rows:
+        assert r.status in ("success", "skipped", "failed")
+        if r.status == "success":
+            assert r.total_sent + r.total_failed + r.total_skipped == r.audience_count
+
+
+def test_command_line_runs_a_job(spark, sf001, scratch):
+    from reachflow.__main__ import main
+
+    assert main(["activity_counts", "--source", sf001, "--out", f"{scratch}/out", "--param", "min_searches=2"]) == 0
+    assert spark.read.parquet(f"{scratch}/out").where("search_count < 2").count() == 0
