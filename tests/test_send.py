@@ -159,3 +159,22 @@ def test_command_line_runs_a_job(spark, sf001, scratch):
 
     assert main(["activity_counts", "--source", sf001, "--out", f"{scratch}/out", "--param", "min_searches=2"]) == 0
     assert spark.read.parquet(f"{scratch}/out").where("search_count < 2").count() == 0
+
+
+def test_failed_ledger_append_marks_waves_and_carries_on(spark, scratch, monkeypatch):
+    from reachflow.operators import delivery as DL
+
+    st = stores(scratch)
+
+    def broken(*args, **kwargs):
+        raise IOError("ledger store unavailable")  # an injected fault, made up for the test
+
+    monkeypatch.setattr(SEND.LG, "append_ledger", broken)
+    r = send(spark, recipients(spark, 250), st, {}, wave_batches=1)
+    assert r.unrecorded_waves == [0, 1, 2]
+    assert totals(r)["total_sent"] == 250
+    assert LG.read_ledger(spark, st.ledger, "c1", D).count() == 0
+    outcomes = DL.batch_outcomes(SEND.read_attempts(spark, st.attempts))
+    members = spark.read.parquet(r.batch_table)
+    marked = DL.mark_unrecorded(outcomes, members, LG.read_ledger_rows(spark, st.ledger))
+    assert {row.outcome for row in marked.collect()} == {DL.SENT_UNRECORDED}
