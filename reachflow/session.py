@@ -92,13 +92,13 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable in executor Python workers.
 
-    Clusters normally install the package on every node; when they do not,
-    this zips the package once per application and ships it with
-    ``addPyFile``, as ``--py-files`` would.
+    Clusters install the package on every node (or pass it with
+    ``--py-files``).  When the shared folder is on the local file system, as
+    in local mode, this zips the package once per application into it and
+    ships it with ``addPyFile``; otherwise it leaves shipping to the cluster.
     """
     import importlib.util
     import os
-    import tempfile
     import zipfile
 
     sc = spark.sparkContext
@@ -109,7 +109,8 @@ def ship_package(spark: SparkSession) -> None:
     root = shared_root(spark)
     local = root[len("file:"):] if root.startswith("file:") else root
     if "://" in local:
-        local = tempfile.mkdtemp(prefix="reachflow-")
+        _SHIPPED.add(sc.applicationId)
+        return
     folder = os.path.join(local, "reachflow", f"pyfiles-{uuid.uuid4().hex[:12]}")
     os.makedirs(folder, exist_ok=True)
     archive = os.path.join(folder, "reachflow.zip")
