@@ -4,8 +4,8 @@ Each job reads the parquet tables it needs from ``source_dir`` with their
 declared schemas and returns a lazy DataFrame.  Jobs that store results
 (snapshots, ledgers, reports, stream outputs) take a ``store`` folder; when
 it is omitted they use a fresh folder under the cluster's shared
-checkpoint directory.  Defaults are the reference run: run date
-2026-10-28, model v1, threshold 0.3.
+checkpoint directory.  Defaults: run date 2026-10-28, model v1,
+threshold 0.3, backfill range 2026-09-01 to 2026-10-31.
 """
 
 from __future__ import annotations
