@@ -495,3 +495,28 @@ def assign_batches(
         F.col("state") == F.lit(BT.PENDING)
     )
     return BT.assign_batches(pending, batch_size)
+
+
+def store_assign_batches(
+    spark: SparkSession,
+    source_dir: str,
+    campaign_id: str | None = None,
+    run_date=RUN_DATE,
+    batch_size=100,
+    store: str | None = None,
+) -> DataFrame:
+    """Number the pending recipients into batches and store the batch table.
+
+    The table is written before anything could be sent, with an
+    idempotency key per recipient, and returned read back.
+    """
+    from reachflow.plans import send as SEND
+
+    campaign_id = campaign_id or first_ledger_campaign(spark, source_dir)
+    store = store or new_store(spark, "batches")
+    pending = exclude_already_sent(spark, source_dir, campaign_id, run_date).where(
+        F.col("state") == F.lit(BT.PENDING)
+    )
+    table = SEND.build_batch_table(pending, campaign_id, run_date, "planned", batch_size)
+    stored = SEND.store_batch_table(spark, table, store)
+    return stored.select("renter_id", "phone", "batch_id", "batch_size")

@@ -108,3 +108,19 @@ def test_run_summaries_name_the_run_and_counts(spark, scale):
     done = report[report.status == "success"].iloc[0]
     msg = got[(got.campaign_id == done.campaign_id) & (got.run_date == done.run_date) & (got.kind == "completed")].message.iloc[0]
     assert f"audience {int(done.audience_count)}" in msg
+
+
+def test_stored_batches_equal_planned_batches(spark, scratch):
+    f = folder("sf0.01")
+    stored = jobs.store_assign_batches(spark, f, store=f"{scratch}/batches")
+    planned = jobs.assign_batches(spark, f)
+    assert stored.exceptAll(planned).count() == 0 and planned.exceptAll(stored).count() == 0
+
+
+def test_ingest_rerun_replaces_rather_than_doubles(spark, scratch):
+    f = folder("sf0.01")
+    first = jobs.ingest_activity(spark, f, f"{scratch}/act").count()
+    again = jobs.ingest_activity(spark, f, f"{scratch}/act").count()
+    total = spark.read.parquet(f"{f}/renter_activity.parquet").count()
+    quarantined = spark.read.parquet(f"{scratch}/act/quarantine").count()
+    assert first == again and first + quarantined == total
