@@ -146,3 +146,22 @@ def bounded_broadcast(df, max_rows: int):
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def partition_folder(store: str, parts: list[tuple[str, object]]) -> str | None:
+    """The folder of one partition of a partitioned dataset, when it needs no escaping.
+
+    Reading that folder directly (with ``basePath`` set to the store) lists
+    only its files, instead of every file of the dataset.  Returns None for
+    values Spark would escape in a path; callers then read the whole store
+    and filter.
+    """
+    import re
+
+    path = store.rstrip("/")
+    for name, value in parts:
+        text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+        if not re.fullmatch(r"[A-Za-z0-9_.\-]+", text):
+            return None
+        path += f"/{name}={text}"
+    return path
