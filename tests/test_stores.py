@@ -106,3 +106,13 @@ def test_report_fills_absent_totals_and_appends(spark, scratch):
     got = RP.read_report(spark, store).collect()
     assert len(got) == 2
     assert (got[0].total_sent, got[0].total_failed, got[0].elapsed_seconds, got[0].dag_run_id) == (0, 0, 0.0, "")
+
+
+def test_ledger_with_ids_that_need_escaping(spark, scratch):
+    store = f"{scratch}/ledger"
+    odd_id = "promo 10%/sms"
+    LG.append_ledger(spark, store, odd_id, D, ids(spark, ["a", "b"]))
+    LG.append_ledger(spark, store, odd_id, D, ids(spark, ["b", "c"]))
+    LG.append_ledger(spark, store, "plain", D, ids(spark, ["z"]))
+    assert sorted(r.renter_id for r in LG.read_ledger(spark, store, odd_id, D).collect()) == ["a", "b", "c"]
+    assert [r.renter_id for r in LG.read_ledger(spark, store, "plain", None, scope="campaign").collect()] == ["z"]
