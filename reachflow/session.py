@@ -148,20 +148,25 @@ def bounded_broadcast(df, max_rows: int):
     return df
 
 
-def partition_folder(store: str, parts: list[tuple[str, object]]) -> str | None:
-    """The folder of one partition of a partitioned dataset, when it needs no escaping.
+# Characters Spark percent-encodes in partition folder names: control
+# characters, DEL and the following punctuation.
+PATH_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x01, 0x20)} | {chr(0x7F)}
+
+
+def escape_partition_value(text: str) -> str:
+    """A partition value as Spark writes it in a folder name (``%XX`` escapes)."""
+    return "".join(f"%{ord(ch):02X}" if ch in PATH_ESCAPED else ch for ch in text)
+
+
+def partition_folder(store: str, parts: list[tuple[str, object]]) -> str:
+    """The folder of one partition of a partitioned dataset.
 
     Reading that folder directly (with ``basePath`` set to the store) lists
-    only its files, instead of every file of the dataset.  Returns None for
-    values Spark would escape in a path; callers then read the whole store
-    and filter.
+    only its files, instead of every file of the dataset.  Values are
+    escaped as Spark escapes them when it writes partition folders.
     """
-    import re
-
     path = store.rstrip("/")
     for name, value in parts:
         text = value.isoformat() if hasattr(value, "isoformat") else str(value)
-        if not re.fullmatch(r"[A-Za-z0-9_.\-]+", text):
-            return None
-        path += f"/{name}={text}"
+        path += f"/{name}={escape_partition_value(text)}"
     return path

@@ -10,24 +10,17 @@ replaces a stale one, and other pairs are never touched.
 from __future__ import annotations
 
 import datetime as dt
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachflow import schemas
 from reachflow.functions.dates import as_date
-from reachflow.session import path_exists
-
-# Campaign ids become folder names; keep them to characters that need no
-# escaping in a partition path.
-SAFE_ID = re.compile(r"^[A-Za-z0-9_.\-]+$")
-
+from reachflow.session import partition_folder, path_exists
 
 def _leaf(store: str, campaign_id: str, run_date: dt.date | str) -> str:
-    if not SAFE_ID.match(campaign_id or ""):
-        raise ValueError(f"campaign id {campaign_id!r} is not usable as a folder name")
-    return f"{store.rstrip('/')}/campaign_id={campaign_id}/run_date={as_date(run_date).isoformat()}"
+    if not campaign_id:
+        raise ValueError("a campaign id is required")
+    return partition_folder(store, [("campaign_id", campaign_id), ("run_date", as_date(run_date))])
 
 
 def write_snapshot(
@@ -60,7 +53,7 @@ def write_snapshots(
     _leaf(store, campaign_id, dates[0] if dates else dt.date(1970, 1, 1))
     frozen = by_date.select("run_date", *schemas.AUDIENCE_COLUMNS).checkpoint()
     present = {r["run_date"] for r in frozen.select("run_date").distinct().collect()}
-    base = f"{store.rstrip('/')}/campaign_id={campaign_id}"
+    base = partition_folder(store, [("campaign_id", campaign_id)])
     (
         frozen.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -116,3 +116,16 @@ def test_ledger_with_ids_that_need_escaping(spark, scratch):
     LG.append_ledger(spark, store, "plain", D, ids(spark, ["z"]))
     assert sorted(r.renter_id for r in LG.read_ledger(spark, store, odd_id, D).collect()) == ["a", "b", "c"]
     assert [r.renter_id for r in LG.read_ledger(spark, store, "plain", None, scope="campaign").collect()] == ["z"]
+
+
+def test_snapshot_with_id_that_needs_escaping(spark, scratch):
+    store = f"{scratch}/snap"
+    odd_id = "promo 10%/sms: fall"
+    SN.write_snapshot(audience(spark, ["a", "b"]), store, odd_id, D)
+    got = SN.read_snapshot(spark, store, odd_id, D).collect()
+    assert sorted(r.renter_id for r in got) == ["a", "b"] and {r.campaign_id for r in got} == {odd_id}
+    SN.write_snapshot(audience(spark, []), store, odd_id, D)
+    assert SN.read_snapshot(spark, store, odd_id, D).count() == 0
+    rows = audience(spark, ["q"]).withColumn("run_date", F.lit(D))
+    SN.write_snapshots(spark, rows, store, odd_id, [D])
+    assert [r.renter_id for r in SN.read_snapshot(spark, store, odd_id, D).collect()] == ["q"]
