@@ -300,8 +300,8 @@ def holdout_lift(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share=
 # -- run history ------------------------------------------------------------
 
 
-def historical_average(spark: SparkSession, source_dir: str, window_days=14) -> DataFrame:
-    return R.historical_average(_t(spark, source_dir, "run_report"), window_days)
+def historical_average(spark: SparkSession, source_dir: str, window_days=14, prior_only=False) -> DataFrame:
+    return R.historical_average(_t(spark, source_dir, "run_report"), window_days, prior_only)
 
 
 def audience_gate(spark: SparkSession, source_dir: str, factor=2.0) -> DataFrame:
