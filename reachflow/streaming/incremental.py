@@ -20,11 +20,19 @@ from pyspark.sql import types as T
 from reachflow.session import path_exists
 
 BATCH_COL = "_batch"
+FILES_PER_PARTITION = 4
 
 
-def overwrite_partitions(df: DataFrame, path: str, cols: list[str]) -> None:
+def overwrite_partitions(df: DataFrame, path: str, cols: list[str], files: int = FILES_PER_PARTITION) -> None:
+    """Replace the partitions present in ``df``, at most ``files`` files each.
+
+    The salt hashes every column, so a partition with a very large share of
+    the rows is still written by several tasks.
+    """
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(files))
     (
-        df.write.mode("overwrite")
+        df.repartition(*[F.col(c) for c in cols], salt)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*cols)
         .parquet(path)
