@@ -343,3 +343,28 @@ def failed_recipients(membership: DataFrame, outcomes: DataFrame) -> DataFrame:
         F.coalesce(F.col("outcome"), F.lit(NOT_ATTEMPTED)).alias("outcome"),
         "final_status_code",
     )
+
+
+SKIPPED = "skipped"
+
+
+def recipient_outcomes(
+    audience: DataFrame, batches: DataFrame, outcomes: DataFrame, ledger: DataFrame
+) -> DataFrame:
+    """Each audience member's fate in one send.
+
+    Members of a batch take the batch's outcome (``sent_unrecorded`` when
+    the ledger lacks them); members without a batch were already recorded
+    and are ``skipped``; members of batches that never reached the log are
+    ``not_attempted``.
+    """
+    marked = mark_unrecorded(outcomes, batches, ledger).select(*BATCH_KEY, "outcome", "final_status_code")
+    placed = batches.select(*BATCH_KEY, "renter_id").join(marked, BATCH_KEY, "left")
+    members = audience.select("renter_id").where(F.col("renter_id").isNotNull()).distinct()
+    joined = members.join(placed, "renter_id", "left")
+    outcome = (
+        F.when(F.col("batch_id").isNull(), F.lit(SKIPPED))
+        .when(F.col("outcome").isNull(), F.lit(NOT_ATTEMPTED))
+        .otherwise(F.col("outcome"))
+    )
+    return joined.select("renter_id", "batch_id", outcome.alias("outcome"), "final_status_code")
