@@ -108,4 +108,4 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = _table(spark, source_dir, "documents")
     held_out = _fold(5) == 1
     scores = language_model.language_scores(docs, docs.where(~held_out))
-    return scores.withColumn("held_out", held_out)
+    return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])

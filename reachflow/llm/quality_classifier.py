@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reachflow.llm.scratch import stored
-from reachflow.llm.statistics import with_statistics
+from reachflow.llm.statistics import where_computed, with_statistics
 
 #: Labelled rows that the classifier is fitted on at most, picked by a hash of their ids.
 MAX_LABELLED = 20_000
@@ -130,4 +130,4 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit_rules(docs, labels)
     named = docs.withColumnsRenamed({c: f"c{i}" for i, c in enumerate(docs.columns)})
     scored = with_quality(named, model, text_column=f"c{docs.columns.index('text')}")
-    return scored.where("quality.predicted = 1").drop("quality").toDF(*docs.columns)
+    return where_computed(scored, F.col("quality.predicted") == 1).drop("quality").toDF(*docs.columns)

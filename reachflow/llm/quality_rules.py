@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reachflow.llm.statistics import with_statistics
+from reachflow.llm.statistics import where_computed, with_statistics
 
 MIN_WORDS = 10
 #: Highest percentage of words in runs of five that occur again.
@@ -57,4 +57,4 @@ def passing_documents(docs: DataFrame) -> DataFrame:
     """Documents that meet the quality rules, with their own columns."""
     named = docs.withColumnsRenamed({c: f"c{i}" for i, c in enumerate(docs.columns)})
     judged = quality_verdicts(named, text_column=f"c{docs.columns.index('text')}")
-    return judged.where("verdict.kept").drop("verdict").toDF(*docs.columns)
+    return where_computed(judged, F.col("verdict.kept")).drop("verdict").toDF(*docs.columns)

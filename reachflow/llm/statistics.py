@@ -84,3 +84,14 @@ def with_statistics(docs: DataFrame, text_column: str, into: str) -> DataFrame:
     }
     counted = F.struct(*(value.cast("bigint").alias(name) for name, value in counts.items()))
     return docs.withColumn(into, counted).drop(*(f"{into}_{name}" for name in steps))
+
+
+def where_computed(docs: DataFrame, condition: Column) -> DataFrame:
+    """Rows that meet a condition on computed statistics.
+
+    Spark moves filters below projections and would then repeat every step of
+    the statistics inside the filter.  It leaves a filter in place that needs
+    a row number, which is otherwise unused here.
+    """
+    numbered = docs.withColumn("_row", F.monotonically_increasing_id())
+    return numbered.where(condition & (F.col("_row") >= 0)).drop("_row")
