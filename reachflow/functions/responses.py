@@ -8,6 +8,8 @@ transient errors and exceptions are retried, up to five attempts in all.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,10 @@ def response_class(status: str | Column = "status_code") -> Column:
     )
 
 
+#: A decimal number with white space around it at most; no suffixes, hexadecimal digits or separators.
+DECIMAL = r"^[ \t\r\n]*[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?[ \t\r\n]*$"
+
+
 def is_retryable(cls: str | Column = "response_class") -> Column:
     c = F.col(cls) if isinstance(cls, str) else cls
     return c.isin(*RETRYABLE)
@@ -39,7 +45,7 @@ def is_retryable(cls: str | Column = "response_class") -> Column:
 def retry_after_seconds(header: str | Column = "retry_after") -> Column:
     """A Retry-After value in seconds when it is a finite number >= 0, else NULL."""
     h = F.col(header) if isinstance(header, str) else header
-    v = h.try_cast("double")
+    v = F.when(h.rlike(DECIMAL), h.try_cast("double"))
     ok = v.isNotNull() & ~F.isnan(v) & (v >= 0) & (v < F.lit(float("inf")))
     return F.when(ok, v)
 
@@ -61,10 +67,9 @@ def parse_retry_after(value) -> float | None:
     """Python twin of :func:`retry_after_seconds`."""
     if value is None:
         return None
-    try:
-        v = float(str(value).strip())
-    except ValueError:
+    if not re.search(DECIMAL, str(value)):
         return None
+    v = float(value)
     if v != v or v < 0 or v == float("inf"):
         return None
     return v

@@ -25,7 +25,7 @@ from reachflow.operators import reconcile as RC
 from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
 from reachflow.plans import audience as PA
-from reachflow.session import materialize, new_store, use_utc
+from reachflow.session import materialize, new_store, path_exists, use_utc
 from reachflow.sources import ingest as IG
 from reachflow.sources import ledger as LG
 from reachflow.sources import report as RP
@@ -62,10 +62,15 @@ def first_ledger_campaign(spark: SparkSession, source_dir: str) -> str:
 # -- sources ----------------------------------------------------------------
 
 
-def ingest_activity(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
-    """Load activity into an event-date table plus quarantine; returns the table."""
+def ingest_activity(
+    spark: SparkSession, source_dir: str, store: str | None = None, load_id: str = "initial"
+) -> DataFrame:
+    """Load activity into an event-date table plus quarantine; returns the table.
+
+    Later deliveries need a ``load_id`` of their own; repeating one replaces its rows.
+    """
     store = store or new_store(spark, "activity")
-    IG.ingest_activity(_t(spark, source_dir, "renter_activity"), f"{store}/events", f"{store}/quarantine")
+    IG.ingest_activity(_t(spark, source_dir, "renter_activity"), f"{store}/events", f"{store}/quarantine", load_id)
     return IG.read_events(spark, f"{store}/events")
 
 
@@ -447,9 +452,10 @@ def idempotency_keys(spark: SparkSession, source_dir: str, scope: str = "run_dat
 
 
 def seed_ledger(spark: SparkSession, source_dir: str, store: str | None = None) -> str:
-    """Copy the sent ledger table into a ledger store; returns the store."""
+    """Copy the sent ledger table into a ledger store, unless it holds rows already; returns the store."""
     store = store or new_store(spark, "ledger")
-    LG.write_ledger_rows(_t(spark, source_dir, "sent_ledger"), store)
+    if not path_exists(spark, store):
+        LG.write_ledger_rows(_t(spark, source_dir, "sent_ledger"), store)
     return store
 
 

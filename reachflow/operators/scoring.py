@@ -193,12 +193,12 @@ def score_distribution(latest: DataFrame) -> DataFrame:
 
 
 def approx_score_quantiles(scores: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """Approximate p50, p95 and p99 per model and UTC scoring day, all rows."""
-    with_day = scores.where(F.col("model_version").isNotNull()).withColumn(
-        "score_date", utc_date("scored_at")
-    )
+    """Approximate p50, p95 and p99 per model and UTC scoring day.
+
+    Scores without a model or a time form groups of their own."""
+    with_day = scores.withColumn("score_date", utc_date("scored_at"))
     return approx_quantiles(
-        with_day.where(F.col("score_date").isNotNull()),
+        with_day,
         ["model_version", "score_date"],
         PROB,
         [0.5, 0.95, 0.99],

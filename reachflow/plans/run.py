@@ -10,6 +10,7 @@ it reads no clock for its logic, only to time itself.
 from __future__ import annotations
 
 import datetime as dt
+import math
 import time
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -115,7 +116,9 @@ def campaign_run(
     )
     if decision == S.FILTER:
         cfg = config.first()
-        audience = PA.scored_audience(audience, scores, d, cfg["model_version"], cfg["score_threshold"])
+        # No score reaches a missing threshold.
+        threshold = math.inf if cfg["score_threshold"] is None else cfg["score_threshold"]
+        audience = PA.scored_audience(audience, scores, d, cfg["model_version"], threshold)
     snapshot, count = SN.store_audience(spark, audience, stores.snapshots, campaign_id, d, decision == S.FILTER)
     hist = R.history_for_date(RP.read_report(spark, stores.report), d, window_days).where(
         F.col("campaign_id") == F.lit(campaign_id)
@@ -129,7 +132,7 @@ def campaign_run(
         spark, snapshot, campaign_id, d, dag_run_id, client_factory, stores.send_stores(),
         sleep=sleep, **send_options,
     )
-    return finish("success", count, result.totals)
+    return finish("success" if result.stopped_at_wave is None else "failed", count, result.totals)
 
 
 def run_campaigns(

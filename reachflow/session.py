@@ -53,14 +53,14 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def list_files(spark: SparkSession, folder: str) -> list[str]:
-    """Names of the plain files directly inside a folder (metadata only)."""
+def list_files(spark: SparkSession, folder: str, only_empty: bool = False) -> list[str]:
+    """Names of the plain files, or of those without a byte, directly inside a folder (metadata only)."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(folder)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if not fs.exists(hpath):
         return []
-    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile()]
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isFile() and not (only_empty and s.getLen())]
 
 
 def list_dirs(spark: SparkSession, folder: str) -> list[str]:

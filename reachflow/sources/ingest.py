@@ -56,32 +56,39 @@ def clustered_by_day(events: DataFrame, files_per_day: int = FILES_PER_DAY) -> D
 
 
 def ingest_activity(
-    activity: DataFrame, events_store: str, quarantine_store: str, files_per_day: int = FILES_PER_DAY
+    activity: DataFrame, events_store: str, quarantine_store: str, load_id: str, files_per_day: int = FILES_PER_DAY
 ) -> None:
     """Store usable rows by event date and quarantine the rest.
 
-    Event-date partitions present in the input are replaced (dynamic
-    partition overwrite), so rerunning the same input stores the same rows
-    rather than twice as many, and other dates stay untouched.  A late row
-    lands in the partition of its own event date.
+    ``load_id`` names one delivery of the source.  Only partitions of that
+    load are replaced, so rerunning it stores the same rows rather than twice
+    as many, and a late row joins the earlier rows of its own event date.
     """
     (
         clustered_by_day(usable(activity), files_per_day)
+        .withColumn("load_id", F.lit(load_id))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("event_date")
+        .partitionBy("event_date", "load_id")
         .parquet(events_store)
     )
-    quarantined(activity).write.mode("overwrite").parquet(quarantine_store)
+    (
+        quarantined(activity)
+        .withColumn("load_id", F.lit(load_id))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("load_id")
+        .parquet(quarantine_store)
+    )
 
 
 def read_events(spark: SparkSession, events_store: str) -> DataFrame:
     if not path_exists(spark, events_store):
         return spark.createDataFrame([], EVENTS)
-    return spark.read.schema(EVENTS).parquet(events_store)
+    return spark.read.schema(EVENTS).parquet(events_store).select(EVENTS.names)
 
 
 def read_quarantine(spark: SparkSession, quarantine_store: str) -> DataFrame:
     if not path_exists(spark, quarantine_store):
         return spark.createDataFrame([], QUARANTINE)
-    return spark.read.schema(QUARANTINE).parquet(quarantine_store)
+    return spark.read.schema(QUARANTINE).parquet(quarantine_store).select(QUARANTINE.names)

@@ -20,12 +20,13 @@ def folder(scale):
 @pytest.mark.parametrize("scale", SCALES)
 def test_approx_score_quantiles_are_near_rank_values(spark, scale):
     scores = pd.read_parquet(f"{folder(scale)}/renter_send_scores.parquet")
-    scores = scores.dropna(subset=["predicted_conversion_probability", "model_version", "scored_at"])
+    scores = scores.dropna(subset=["predicted_conversion_probability"])
     scores["score_date"] = pd.to_datetime(scores["scored_at"], utc=True).dt.date
     got = jobs.approx_score_quantiles(spark, folder(scale)).toPandas()
-    assert len(got) == scores.groupby(["model_version", "score_date"]).ngroups
+    assert len(got) == scores.groupby(["model_version", "score_date"], dropna=False).ngroups
     for r in got.itertuples():
-        vals = np.sort(scores[(scores.model_version == r.model_version) & (scores.score_date == r.score_date)]
+        same = lambda column, value: column.isna() if pd.isna(value) else column == value
+        vals = np.sort(scores[same(scores.model_version, r.model_version) & same(scores.score_date, r.score_date)]
                        ["predicted_conversion_probability"].to_numpy())
         assert r.n == len(vals) and r.p50 <= r.p95 <= r.p99
         for q, v in ((0.5, r.p50), (0.95, r.p95), (0.99, r.p99)):

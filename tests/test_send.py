@@ -121,12 +121,25 @@ def test_resume_plan_covers_only_the_unsent(spark, scratch):
     assert not {r.renter_id for r in plan} & {f"r{i}" for i in range(30)}
 
 
-def test_wave_count_is_bounded(spark, scratch):
-    st = stores(scratch)
-    r = send(spark, recipients(spark, 1000), st, {}, wave_batches=1, max_waves=3)
-    t = totals(r)
-    assert t["total_sent"] == 1000 and t["batches"] == 10
-    assert r.waves == 3
+def test_waves_keep_their_size_however_large_the_send():
+    assert SEND.wave_count(20_000, 50) == 400
+    assert SEND.wave_count(101, 50) == 3
+    assert SEND.wave_count(0, 50) == 0
+
+
+def test_one_failed_ledger_write_counts_only_its_wave_as_failed(spark, scratch, monkeypatch):
+    st, write, calls = stores(scratch), LG.append_ledger, []
+
+    def second_fails(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 2:
+            raise IOError("ledger store unavailable")  # an injected fault, made up for the test
+        return write(*args, **kwargs)
+
+    monkeypatch.setattr(SEND.LG, "append_ledger", second_fails)
+    t = totals(send(spark, recipients(spark, 200), st, {}, wave_batches=1))
+    assert (t["total_sent"], t["total_failed"]) == (100, 100)
+    assert LG.read_ledger(spark, st.ledger, "c1", D).count() == 100
 
 
 def test_holdout_members_are_not_sent(spark, scratch):
@@ -172,7 +185,7 @@ def test_failed_ledger_append_marks_waves_and_carries_on(spark, scratch, monkeyp
     monkeypatch.setattr(SEND.LG, "append_ledger", broken)
     r = send(spark, recipients(spark, 250), st, {}, wave_batches=1)
     assert r.unrecorded_waves == [0, 1, 2]
-    assert totals(r)["total_sent"] == 250
+    assert (totals(r)["total_sent"], totals(r)["total_failed"]) == (0, 250)
     assert LG.read_ledger(spark, st.ledger, "c1", D).count() == 0
     outcomes = DL.batch_outcomes(SEND.read_attempts(spark, st.attempts))
     members = spark.read.parquet(r.batch_table)
