@@ -104,7 +104,8 @@ def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
     sizes = counts.groupBy(step.alias("step")).count().toPandas().sort_values("step", ascending=False)
     fitting = sizes["step"][sizes["count"].cumsum() <= limit]
     lowest = int(fitting.min()) if len(fitting) else np.iinfo(np.int32).max
-    return counts.where(step >= lowest).select("key", "n").toPandas().sort_values("key", ignore_index=True)
+    # As Arrow columns, a million counts take 16 MB on their way.
+    return counts.where(step >= lowest).select("key", "n").toArrow().to_pandas().sort_values("key", ignore_index=True)
 
 
 class ContextTrie:
