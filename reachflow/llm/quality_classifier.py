@@ -24,6 +24,8 @@ from reachflow.llm.statistics import where_computed, with_statistics
 #: Labelled rows that the classifier is fitted on at most, picked by a hash of their ids.
 MAX_LABELLED = 20_000
 TREES, DEPTH, PENALTY = 12, 3, 0.002
+#: Tasks of each fitting step: the labelled rows are a few MB, and fitting passes over them about a hundred times.
+FIT_TASKS = 4
 
 #: name: (numerator, denominator) of the statistics that rules may test.
 RATIOS = {
@@ -97,7 +99,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     known = with_statistics(texts.join(F.broadcast(picked), "id"), "text", "found")
-    rows = stored(known.select("label", _features("found").alias("x")))
+    rows = stored(known.select("label", _features("found").alias("x"))).coalesce(FIT_TASKS)
     count, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, count):
         share = (good + 0.5) / (count + 1)
@@ -108,7 +110,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
     if not rules:
         return RuleEnsemble(math.log(good / (count - good)), ())
     flags = rows.select("label", *(rule.holds("x").alias(f"r{i}") for i, rule in enumerate(rules)))
-    fires = stored(VectorAssembler(inputCols=flags.columns[1:], outputCol="features").transform(flags).select("label", "features"))
+    fires = VectorAssembler(inputCols=flags.columns[1:], outputCol="features").transform(flags).select("label", "features")
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60).fit(fires)
     weights = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(lasso.intercept, tuple((rule, w) for rule, w in weights if w))
