@@ -30,7 +30,7 @@ from reachflow.sources import ingest as IG
 from reachflow.sources import ledger as LG
 from reachflow.sources import report as RP
 from reachflow.sources import snapshot as SN
-from reachflow.sources.tables import read_source, scan_sources as scan
+from reachflow.sources.tables import read_activity, read_source, scan_sources as scan
 
 RUN_DATE = dt.date(2026, 10, 28)
 BACKFILL_FROM = dt.date(2026, 9, 1)
@@ -47,7 +47,7 @@ def _t(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 def audience_tables(spark: SparkSession, source_dir: str):
     return (
-        _t(spark, source_dir, "renter_activity"),
+        read_activity(spark, source_dir),
         _t(spark, source_dir, "renter_profiles"),
         _t(spark, source_dir, "suppression_list"),
     )
@@ -293,7 +293,7 @@ def score_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holdout_split(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share=0.1) -> DataFrame:
     config = _t(spark, source_dir, "campaign_config")
-    return BT.holdout_split(build_audience(spark, source_dir, run_date), PA.campaign_id_list(config), share)
+    return BT.holdout_split(build_audience(spark, source_dir, run_date), PA.campaign_ids(config), share)
 
 
 def holdout_lift(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share=0.1, days=7) -> DataFrame:
@@ -417,14 +417,27 @@ def sustained_threshold(spark: SparkSession, source_dir: str, min_readings=3) ->
 # -- ledger -----------------------------------------------------------------
 
 
-def reconcile_deliveries(spark: SparkSession, source_dir: str) -> DataFrame:
+def _reconciled(spark: SparkSession, source_dir: str) -> DataFrame:
     return RC.reconcile_deliveries(
         _t(spark, source_dir, "sent_ledger"), _t(spark, source_dir, "provider_deliveries")
     )
 
 
+def reconcile_deliveries(
+    spark: SparkSession, source_dir: str, threshold=0.01, flags: str | None = None
+) -> DataFrame:
+    """State of every send key.
+
+    Stores the share of unmatched keys of each campaign and run date, flagged
+    above ``threshold``, in the new folder ``flags``.
+    """
+    rows = materialize(_reconciled(spark, source_dir))
+    RC.reconcile_flags(rows, threshold).write.parquet(flags or new_store(spark, "reconcile-flags"))
+    return rows
+
+
 def reconcile_flags(spark: SparkSession, source_dir: str, threshold=0.01) -> DataFrame:
-    return RC.reconcile_flags(reconcile_deliveries(spark, source_dir), threshold)
+    return RC.reconcile_flags(_reconciled(spark, source_dir), threshold)
 
 
 def cross_run_double_sends(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -13,10 +13,8 @@ from pyspark.sql import functions as F
 
 from reachflow.operators import delivery as DL
 from reachflow.operators import runs as R
-from reachflow.session import bounded_broadcast
 
-MAX_RULES = 10_000
-PROVIDER_METRICS = {"error_5xx_rate": "5xx", "rate_limited_rate": "429"}
+PROVIDER_METRICS = ("error_5xx_rate", "rate_limited_rate")
 GAUGE_METRICS = ("cpu_pct", "mem_usable_pct", "disk_pct", "io_wait_ms")
 RUN_METRICS = ("audience_ratio", "completion_rate", "run_hours", "retry_ratio", "run_failed")
 
@@ -33,17 +31,6 @@ def holds(value: Column, comparison: Column, threshold: Column) -> Column:
     )
 
 
-def rule_rows(rules: DataFrame, metrics) -> list[dict]:
-    """The rules on the given metrics, as a short list on the driver.
-
-    The rule table is configuration; it is refused beyond ``MAX_RULES``.
-    """
-    rows = rules.where(F.col("metric").isin(*metrics)).limit(MAX_RULES + 1).collect()
-    if len(rows) > MAX_RULES:
-        raise ValueError("too many alert rules")
-    return [r.asDict() for r in rows]
-
-
 def per_run_metrics(
     report: DataFrame, stage_runs: DataFrame, attempts: DataFrame
 ) -> DataFrame:
@@ -95,8 +82,7 @@ def run_alerts(
     """One row per report row and broken per-run rule.
 
     Metrics are unpivoted to (metric, value) rows and matched with the
-    per-run rules (those without a window) on the metric name; the rule
-    table is fixed configuration and is broadcast.
+    per-run rules (those without a window) on the metric name.
     """
     metrics = per_run_metrics(report, stage_runs, attempts)
     long = metrics.unpivot(
@@ -105,95 +91,82 @@ def run_alerts(
     per_run_rules = rules.where(F.col("window_minutes").isNull()).select(
         "rule_id", "metric", "comparison", "threshold", "severity"
     )
-    joined = long.join(bounded_broadcast(per_run_rules, MAX_RULES), "metric")
+    joined = long.join(per_run_rules, "metric")
     return joined.where(holds(F.col("metric_value"), F.col("comparison"), F.col("threshold"))).select(
         "campaign_id", "run_date", "dag_run_id", "rule_id", "metric_value", "threshold", "severity"
     )
 
 
-def _minutes(n: int) -> str:
-    return f"{int(n)} minutes"
+def _over_windows(minutes: DataFrame, rules: DataFrame, key: str, totals: list[Column]) -> DataFrame:
+    """Totals of per-minute rows over every window, one row per window and rule on its metric.
+
+    ``minutes`` has ``key``, ``metric`` and ``minute``.  Windows start on every
+    whole UTC minute.  Only minutes are copied into windows, never single
+    readings, and only once for rules of equal length.
+    """
+    windowed = rules.where(F.col("window_minutes") > 0)
+    lengths = windowed.select("metric", "window_minutes").distinct()
+    earliest = F.col("minute") - F.make_dt_interval(mins=F.col("window_minutes") - 1)
+    starts = F.sequence(earliest, F.col("minute"), F.expr("interval 1 minute"))
+    return (
+        minutes.join(lengths, "metric")
+        .withColumn("window_start", F.explode(starts))
+        .groupBy(key, "metric", "window_minutes", "window_start")
+        .agg(*totals)
+        .join(windowed, ["metric", "window_minutes"])
+        .withColumn("window_end", F.col("window_start") + F.make_dt_interval(mins=F.col("window_minutes")))
+    )
 
 
 def rolling_error_rates(attempts: DataFrame, rules: DataFrame) -> DataFrame:
     """Per campaign, rule and minute-aligned window: error share over the limit.
 
     Responses are calls with a status code; raised calls are not responses.
-    Windows of each rule's length start on every whole UTC minute.
     """
-    calls = attempts.where(F.col("status_code").isNotNull() & F.col("event_ts").isNotNull()).select(
-        "campaign_id", "event_ts", "status_code"
-    )
-    parts = []
-    for rule in rule_rows(rules, PROVIDER_METRICS):
-        if rule["window_minutes"] is None:
-            continue
-        kind = PROVIDER_METRICS[rule["metric"]]
-        is_error = (
-            (F.col("status_code") >= 500) & (F.col("status_code") <= 599)
-            if kind == "5xx"
-            else F.col("status_code") == 429
+    code = F.col("status_code")
+    per_minute = (
+        attempts.where(code.isNotNull() & F.col("event_ts").isNotNull())
+        .groupBy("campaign_id", F.date_trunc("minute", "event_ts").alias("minute"))
+        .agg(
+            F.count(F.lit(1)).alias("calls"),
+            F.count_if(code.between(500, 599)).alias("error_5xx_rate"),
+            F.count_if(code == 429).alias("rate_limited_rate"),
         )
-        win = F.window("event_ts", _minutes(rule["window_minutes"]), "1 minute")
-        agg = calls.groupBy("campaign_id", win.alias("w")).agg(
-            F.count(F.lit(1)).alias("responses"), F.count_if(is_error).alias("errors")
-        )
-        share = F.col("errors").cast("double") / F.col("responses")
-        parts.append(
-            agg.select(
-                "campaign_id",
-                F.lit(rule["rule_id"]).alias("rule_id"),
-                F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"),
-                F.col("responses").cast("long").alias("responses"),
-                F.col("errors").cast("long").alias("errors"),
-                share.alias("error_share"),
-                F.lit(rule["severity"]).alias("severity"),
-            ).where(holds(share, F.lit(rule["comparison"]), F.lit(float(rule["threshold"]))))
+        .unpivot(["campaign_id", "minute", "calls"], list(PROVIDER_METRICS), "metric", "failed")
+    )
+    totals = [F.sum("calls").alias("responses"), F.sum("failed").alias("errors")]
+    share = F.col("errors").cast("double") / F.col("responses")
+    return (
+        _over_windows(per_minute, rules, "campaign_id", totals)
+        .where(holds(share, F.col("comparison"), F.col("threshold")))
+        .select(
+            "campaign_id", "rule_id", "window_start", "window_end", "responses", "errors",
+            share.alias("error_share"), "severity",
         )
-    return _union(attempts, parts, ROLLING_SCHEMA)
+    )
 
 
 def sustained_threshold(gauges: DataFrame, rules: DataFrame, min_readings: int = 3) -> DataFrame:
     """Host windows in which every reading of a metric breaks its limit.
 
-    Readings are joined to the gauge rules on the metric name (the rule
-    table is fixed configuration, broadcast); one windowed aggregation runs
-    per distinct window length.  A window needs at least ``min_readings``
-    non-NULL readings, all of them beyond the rule's threshold.
+    A window needs at least ``min_readings`` non-NULL readings, all of them
+    beyond the rule's threshold.
     """
-    gauge_rules = rules.where(F.col("metric").isin(*GAUGE_METRICS) & F.col("window_minutes").isNotNull())
-    lengths = sorted({r["window_minutes"] for r in rule_rows(gauge_rules, GAUGE_METRICS)})
-    readings = gauges.where(F.col("reading").isNotNull() & F.col("ts").isNotNull()).select(
-        "host", "metric", "ts", "reading"
+    per_minute = (
+        gauges.where(F.col("reading").isNotNull() & F.col("ts").isNotNull() & F.col("metric").isin(*GAUGE_METRICS))
+        .groupBy("host", "metric", F.date_trunc("minute", "ts").alias("minute"))
+        .agg(F.count(F.lit(1)).alias("n"), F.min("reading").alias("low"), F.max("reading").alias("high"))
     )
-    parts = []
-    for minutes in lengths:
-        these = gauge_rules.where(F.col("window_minutes") == F.lit(minutes)).select(
-            "metric", "rule_id", "comparison", "threshold", "severity"
-        )
-        joined = readings.join(bounded_broadcast(these, MAX_RULES), "metric")
-        breaks = holds(F.col("reading"), F.col("comparison"), F.col("threshold"))
-        win = F.window("ts", _minutes(minutes), "1 minute")
-        agg = joined.groupBy("host", "rule_id", "severity", win.alias("w")).agg(
-            F.count(F.lit(1)).alias("readings"),
-            F.count_if(breaks).alias("breaking"),
-            F.min("reading").alias("min_reading"),
-            F.max("reading").alias("max_reading"),
-        )
-        parts.append(
-            agg.where((F.col("readings") >= min_readings) & (F.col("breaking") == F.col("readings"))).select(
-                "host",
-                "rule_id",
-                F.col("w.start").alias("window_start"),
-                F.col("w.end").alias("window_end"),
-                F.col("readings").cast("long").alias("readings"),
-                "min_reading",
-                "max_reading",
-                "severity",
-            )
+    totals = [F.sum("n").alias("readings"), F.min("low").alias("min_reading"), F.max("high").alias("max_reading")]
+    # A limit that the lowest and the highest reading break is broken by all.
+    broken = [holds(F.col(c), F.col("comparison"), F.col("threshold")) for c in ("min_reading", "max_reading")]
+    return (
+        _over_windows(per_minute, rules, "host", totals)
+        .where((F.col("readings") >= min_readings) & broken[0] & broken[1])
+        .select(
+            "host", "rule_id", "window_start", "window_end", "readings", "min_reading", "max_reading", "severity"
         )
-    return _union(gauges, parts, SUSTAINED_SCHEMA)
+    )
 
 
 ROLLING_SCHEMA = (
@@ -204,12 +177,3 @@ SUSTAINED_SCHEMA = (
     "host string, rule_id string, window_start timestamp, window_end timestamp, "
     "readings bigint, min_reading double, max_reading double, severity string"
 )
-
-
-def _union(source: DataFrame, parts: list[DataFrame], schema: str) -> DataFrame:
-    if not parts:
-        return source.sparkSession.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out

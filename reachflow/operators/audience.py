@@ -83,7 +83,8 @@ def status_is(status: str = CHURNED) -> Column:
 
 
 def has_consent() -> Column:
-    return F.coalesce(F.col("sms_consent"), F.lit(False))
+    # NULL is no consent: a filter drops it.
+    return F.col("sms_consent")
 
 
 def is_contactable() -> Column:
@@ -93,7 +94,7 @@ def is_contactable() -> Column:
 def is_inactive(run_date: dt.date | str, days: int = INACTIVE_DAYS) -> Column:
     # Logged in before midnight of d - days, i.e. at least days + 1 calendar
     # days back; a NULL login fails.
-    return F.coalesce(F.col("last_login") < midnight_lit(run_date, -days), F.lit(False))
+    return F.col("last_login") < midnight_lit(run_date, -days)
 
 
 def not_on_dnd(run_date: dt.date | str) -> Column:

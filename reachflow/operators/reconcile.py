@@ -117,16 +117,14 @@ def union_sent_ids(ledger: DataFrame, deliveries: DataFrame) -> DataFrame:
     return pairs.select("campaign_id", "renter_id", source.alias("pair_source"))
 
 
-def reach_by_channel(deliveries: DataFrame, config: DataFrame, max_campaigns: int = 100_000) -> DataFrame:
+def reach_by_channel(deliveries: DataFrame, config: DataFrame) -> DataFrame:
     """Distinct renters, messages and campaigns reached per channel and week.
 
     Weeks start on Monday (of the run date).  Deliveries of campaigns
     missing from the configuration form a NULL channel.  Counts are exact;
     each distinct count is a two-level aggregation keyed down to the id.
     """
-    from reachflow.session import bounded_broadcast
-
-    channels = bounded_broadcast(config.select("campaign_id", "channel"), max_campaigns)
+    channels = config.select("campaign_id", "channel")
     tagged = deliveries.select("campaign_id", "run_date", "renter_id", "message_id").join(
         channels, "campaign_id", "left"
     ).withColumn("week_start", F.to_date(F.date_trunc("week", F.col("run_date"))))

@@ -9,7 +9,8 @@ audience, or build it for a whole range of run dates in one job.
 from __future__ import annotations
 
 import datetime as dt
-from pyspark.sql import DataFrame, SparkSession
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachflow import schemas
@@ -18,9 +19,6 @@ from reachflow.functions.text import is_present
 from reachflow.operators import audience as A
 from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
-from reachflow.session import bounded_broadcast
-
-MAX_CAMPAIGNS = 100_000
 
 
 def build_audience(
@@ -182,16 +180,9 @@ def audience_size(
 # -- per-campaign audiences -------------------------------------------------
 
 
-def campaign_id_list(config: DataFrame, limit: int = MAX_CAMPAIGNS) -> list[str]:
-    """Campaign ids of a configuration table, refusing an unbounded one.
-
-    Configuration holds one row per campaign; the ids become a literal
-    array so the audience is paired with campaigns without a join.
-    """
-    rows = config.select("campaign_id").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} campaigns in one configuration")
-    return sorted(r["campaign_id"] for r in rows if r["campaign_id"] is not None)
+def campaign_ids(config: DataFrame) -> Column:
+    """All campaign ids of a configuration table as one array, found within the plan that uses it."""
+    return config.agg(F.array_sort(F.collect_set("campaign_id"))).scalar()
 
 
 def segment_targeting(
@@ -199,7 +190,6 @@ def segment_targeting(
     scores: DataFrame,
     config: DataFrame,
     run_date: dt.date | str,
-    max_campaigns: int = MAX_CAMPAIGNS,
 ) -> DataFrame:
     """Each configured campaign's audience, narrowed by its model and threshold.
 
@@ -208,22 +198,20 @@ def segment_targeting(
     model name and keep probabilities at or above their threshold.
     """
     cfg = S.model_threshold_config(config)
-    unscored = campaign_id_list(cfg.where(F.col("model_version").isNull()), max_campaigns)
+    unscored = campaign_ids(cfg.where(F.col("model_version").isNull()))
     scored_cfg = cfg.where(F.col("model_version").isNotNull())
     models = scored_cfg.select("model_version").distinct()
     latest = S.pick_latest_score(
-        S.scores_for_day(scores, run_date).join(bounded_broadcast(models, max_campaigns), "model_version", "left_semi")
+        S.scores_for_day(scores, run_date).join(models, "model_version", "left_semi")
     )
     members = latest.join(audience.select("renter_id"), "renter_id", "left_semi")
     scored = (
-        members.join(bounded_broadcast(scored_cfg, max_campaigns), "model_version", "inner")
+        members.join(scored_cfg, "model_version", "inner")
         .where(F.col(S.PROB) >= F.col("score_threshold"))
         .select("campaign_id", "renter_id", "model_version", S.PROB)
     )
-    if not unscored:
-        return scored
     plain = audience.select(
-        F.explode(F.array(*[F.lit(c) for c in unscored])).alias("campaign_id"),
+        F.explode(unscored).alias("campaign_id"),
         "renter_id",
         F.lit(None).cast("string").alias("model_version"),
         F.lit(None).cast("double").alias(S.PROB),

@@ -23,10 +23,10 @@ from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
 from reachflow.plans import audience as PA
 from reachflow.plans import send as SEND
-from reachflow.session import new_store
+from reachflow.session import materialize, new_store
 from reachflow.sources import report as RP
 from reachflow.sources import snapshot as SN
-from reachflow.sources.tables import read_source
+from reachflow.sources.tables import read_activity, read_source
 
 TABLES = ("renter_activity", "renter_profiles", "suppression_list", "renter_send_scores", "campaign_config")
 
@@ -48,7 +48,8 @@ class RunStores:
 
 
 def source_tables(spark: SparkSession, source_dir: str) -> dict[str, DataFrame]:
-    return {name: read_source(spark, source_dir, name) for name in TABLES}
+    tables = {name: read_source(spark, source_dir, name) for name in TABLES}
+    return tables | {"renter_activity": read_activity(spark, source_dir)}
 
 
 def _report_row(
@@ -74,6 +75,12 @@ def _report_row(
     )
 
 
+def _shared_audience(tables: dict[str, DataFrame], run_date: dt.date) -> DataFrame:
+    return PA.build_audience(
+        tables["renter_activity"], tables["renter_profiles"], tables["suppression_list"], run_date
+    )
+
+
 def campaign_run(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -85,21 +92,29 @@ def campaign_run(
     window_days: int = R.HISTORY_DAYS,
     factor: float = R.GATE_FACTOR,
     sleep: Callable[[float], None] | None = time.sleep,
+    audience: DataFrame | None = None,
     **send_options,
 ) -> DataFrame:
-    """Run one campaign for one date and return its report row, as stored."""
+    """Run one campaign for one date and return its report row, as stored.
+
+    A campaign and date with a stored snapshot is resumed: its audience stays
+    as it was, whatever the sources hold now.  ``audience`` is the date's
+    audience before scores, if the caller has it already.
+    """
     if not dag_run_id:
         raise ValueError("a run id is required")
     started = time.monotonic()
     d = as_date(run_date)
+    snapshot = SN.logged_audience(spark, stores.snapshots, campaign_id, d)
     config = tables["campaign_config"].where(F.col("campaign_id") == F.lit(campaign_id))
     if config.limit(1).count() == 0:
         config = spark.createDataFrame(
             [(campaign_id, None, None, None, None, None, None)], tables["campaign_config"].schema
         )
     scores = tables["renter_send_scores"]
-    decision_row = S.score_fallback(config, S.score_freshness(config, scores, d)).first()
-    decision = decision_row["decision"]
+    decision = None
+    if snapshot is None:
+        decision = S.score_fallback(config, S.score_freshness(config, scores, d)).first()["decision"]
 
     def finish(status: str, count: int = 0, totals: DataFrame | None = None) -> DataFrame:
         row = _report_row(spark, campaign_id, d, dag_run_id, status, count, totals, time.monotonic() - started)
@@ -111,15 +126,16 @@ def campaign_run(
 
     if decision in (S.SKIP, S.FAIL):
         return finish("skipped" if decision == S.SKIP else "failed")
-    audience = PA.build_audience(
-        tables["renter_activity"], tables["renter_profiles"], tables["suppression_list"], d
-    )
-    if decision == S.FILTER:
-        cfg = config.first()
-        # No score reaches a missing threshold.
-        threshold = math.inf if cfg["score_threshold"] is None else cfg["score_threshold"]
-        audience = PA.scored_audience(audience, scores, d, cfg["model_version"], threshold)
-    snapshot, count = SN.store_audience(spark, audience, stores.snapshots, campaign_id, d, decision == S.FILTER)
+    if snapshot is None:
+        members = _shared_audience(tables, d) if audience is None else audience
+        if decision == S.FILTER:
+            cfg = config.first()
+            # No score reaches a missing threshold.
+            threshold = math.inf if cfg["score_threshold"] is None else cfg["score_threshold"]
+            members = PA.scored_audience(members, scores, d, cfg["model_version"], threshold)
+        snapshot, count = SN.store_audience(spark, members, stores.snapshots, campaign_id, d, decision == S.FILTER)
+    else:
+        count = snapshot.count()
     hist = R.history_for_date(RP.read_report(spark, stores.report), d, window_days).where(
         F.col("campaign_id") == F.lit(campaign_id)
     ).first()
@@ -146,12 +162,17 @@ def run_campaigns(
 ) -> DataFrame:
     """Run every configured campaign for one date, one after another.
 
-    Campaigns run in turn because they share the provider's rate limit.
+    Campaigns run in turn because they share the provider's rate limit.  The
+    audience that they have in common is built once.
     Returns the report rows of this run id for the date.
     """
-    for campaign_id in PA.campaign_id_list(tables["campaign_config"]):
-        campaign_run(spark, tables, campaign_id, run_date, dag_run_id, client_factory, stores, **options)
     d = as_date(run_date)
+    audience = materialize(_shared_audience(tables, d))
+    named = tables["campaign_config"].select("campaign_id").where("campaign_id is not null").distinct()
+    for row in named.orderBy("campaign_id").toLocalIterator():
+        campaign_run(
+            spark, tables, row["campaign_id"], d, dag_run_id, client_factory, stores, audience=audience, **options
+        )
     return RP.read_report(spark, stores.report).where(
         (F.col("run_date") == F.lit(d)) & (F.col("dag_run_id") == F.lit(dag_run_id))
     )

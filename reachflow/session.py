@@ -135,19 +135,6 @@ def materialize(df):
     return df.checkpoint(eager=True)
 
 
-def bounded_broadcast(df, max_rows: int):
-    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
-
-    Counting stops at ``max_rows + 1``; beyond the bound the frame is
-    returned as it is and the join shuffles instead.
-    """
-    from pyspark.sql import functions as F
-
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
-
-
 # Characters Spark percent-encodes in partition folder names: control
 # characters, DEL and the following punctuation.
 PATH_ESCAPED = set('"#%\'*/:=?\\{[]^') | {chr(c) for c in range(0x01, 0x20)} | {chr(0x7F)}

@@ -128,6 +128,16 @@ def read_snapshot_log(spark: SparkSession, store: str) -> DataFrame:
     return spark.read.schema(LOG_SCHEMA).parquet(path)
 
 
+def logged_audience(
+    spark: SparkSession, store: str, campaign_id: str, run_date: dt.date | str
+) -> DataFrame | None:
+    """The snapshot of one pair if it was stored to the end, else ``None``."""
+    logged = read_snapshot_log(spark, store).where(
+        (F.col("campaign_id") == F.lit(campaign_id)) & (F.col("run_date") == F.lit(as_date(run_date)))
+    )
+    return None if logged.isEmpty() else read_snapshot(spark, store, campaign_id, run_date)
+
+
 def store_audience(
     spark: SparkSession,
     audience: DataFrame,

@@ -28,8 +28,8 @@ _WIDENING = {
 }
 
 
-def conform(df: DataFrame, schema: T.StructType, name: str = "source") -> DataFrame:
-    """Select the declared columns of ``df`` with their declared types.
+def conform(df: DataFrame, schema: T.StructType, name: str = "source", also: tuple[str, ...] = ()) -> DataFrame:
+    """Select the declared columns of ``df`` with their declared types, and those of ``also`` that it has.
 
     Raises :class:`SchemaMismatch` for a missing column or a column whose
     type is neither the declared one nor a lossless encoding of it.
@@ -49,7 +49,7 @@ def conform(df: DataFrame, schema: T.StructType, name: str = "source") -> DataFr
                 f"{name}: column {field.name} is {have.simpleString()}, "
                 f"declared {field.dataType.simpleString()}"
             )
-    return df.select(*cols)
+    return df.select(*cols, *(c for c in also if c in actual))
 
 
 def table_path(root: str, name: str) -> str:
@@ -64,6 +64,13 @@ def read_source(spark: SparkSession, root: str, name: str) -> DataFrame:
     return conform(spark.read.parquet(table_path(root, name)), schema, name)
 
 
+def read_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Renter activity, with ``event_date`` where the table is partitioned by it, so that scans can skip days."""
+    use_utc(spark)
+    name = "renter_activity"
+    return conform(spark.read.parquet(table_path(root, name)), schemas.SOURCES[name], name, ("event_date",))
+
+
 def scan_sources(
     activity: DataFrame, profiles: DataFrame, suppressions: DataFrame
 ) -> DataFrame:

@@ -26,6 +26,7 @@ from reachflow.streaming.sources import stream_table
 
 DAY = "_day"
 WINDOW_DAY = "_wday"
+MINUTES_A_DAY = 24 * 60
 
 
 def ingest_activity_stream(
@@ -111,21 +112,24 @@ def _window_alert_stream(
     source_dir: str,
     table: str,
     ts_col: str,
+    rules: DataFrame,
     compute,
     out_schema: str,
     store: str,
 ) -> DataFrame:
     """Shared driver for minute-window alerts over a day-partitioned store.
 
-    Windows are at most a day long, so rows of day ``e`` only affect windows
-    starting on ``e - 1`` or ``e``; those result days are rebuilt from the
-    stored rows of the days around them.  Days that still have alerts are
+    Rows of day ``e`` affect windows that start on ``e`` or as many days before
+    it as the longest window of ``rules`` reaches back; those result days are
+    rebuilt from the stored rows of the days around them.  Days that still have alerts are
     replaced in one dynamic-overwrite job; a stored day whose alerts a late
     row cancelled is replaced by an empty folder, so stale alerts vanish.
     """
     raw, result = f"{store}/rows", f"{store}/alerts"
     schema = schemas.SOURCES[table]
     day_part = [T.StructField(DAY, T.DateType())]
+    longest = rules.agg(F.max("window_minutes")).first()[0] or 0
+    reach = [dt.timedelta(days=k) for k in range(-(-longest // MINUTES_A_DAY) + 1)]
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.where(F.col(ts_col).isNotNull()).withColumn(DAY, utc_date(ts_col)).persist()
@@ -134,8 +138,8 @@ def _window_alert_stream(
                 return
             INC.store_batch(rows, batch_id, raw, [DAY])
             days = sorted(r[DAY] for r in rows.select(DAY).distinct().collect())
-            result_days = sorted({d for e in days for d in (e - dt.timedelta(days=1), e)})
-            need = sorted({d + dt.timedelta(days=k) for d in result_days for k in (0, 1)})
+            result_days = sorted({e - k for e in days for k in reach})
+            need = sorted({d + k for d in result_days for k in reach})
             stored = INC.read_raw(rows.sparkSession, raw, schema, day_part).where(
                 F.col(DAY).isin(need)
             ).drop(DAY)
@@ -171,7 +175,7 @@ def rolling_error_rates_stream(spark: SparkSession, source_dir: str, store: str
     use_utc(spark)
     rules = read_source(spark, source_dir, "alert_rules")
     return _window_alert_stream(
-        spark, source_dir, "attempt_log", "event_ts",
+        spark, source_dir, "attempt_log", "event_ts", rules,
         lambda rows: AL.rolling_error_rates(DL.distinct_calls(rows), rules),
         AL.ROLLING_SCHEMA, store or new_store(spark, "rolling-error-rates"),
     )
@@ -184,7 +188,7 @@ def sustained_threshold_stream(
     use_utc(spark)
     rules = read_source(spark, source_dir, "alert_rules")
     return _window_alert_stream(
-        spark, source_dir, "host_gauges", "ts",
+        spark, source_dir, "host_gauges", "ts", rules,
         lambda rows: AL.sustained_threshold(rows.dropDuplicates(["host", "metric", "ts"]), rules, min_readings),
         AL.SUSTAINED_SCHEMA, store or new_store(spark, "sustained-threshold"),
     )

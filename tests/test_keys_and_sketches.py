@@ -18,8 +18,8 @@ def test_keys_do_not_collide_on_concatenation(spark):
 
 def test_holdout_share_and_stability(spark):
     aud = spark.range(20000).select(F.concat(F.lit("r"), F.col("id").cast("string")).alias("renter_id"))
-    a = BT.holdout_split(aud, ["c1", "c2"], 0.1)
-    b = BT.holdout_split(aud.repartition(5), ["c2", "c1"], 0.1)
+    a = BT.holdout_split(aud, F.array(F.lit("c1"), F.lit("c2")), 0.1)
+    b = BT.holdout_split(aud.repartition(5), F.array(F.lit("c2"), F.lit("c1")), 0.1)
     share = a.groupBy("campaign_id").agg(F.avg(F.col("holdout").cast("double")).alias("s")).collect()
     assert all(abs(r.s - 0.1) <= 0.01 for r in share)
     assert a.exceptAll(b).count() == 0
