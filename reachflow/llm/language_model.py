@@ -9,7 +9,6 @@ the same texts for comparison.
 
 from __future__ import annotations
 
-from collections import Counter
 from collections.abc import Iterator
 from functools import cached_property
 
@@ -21,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from reachflow.llm.scratch import stored
-from reachflow.llm.words import FINGERPRINTS, split_words
+from reachflow.llm.words import word_marks
 from reachflow.session import ship_package
 
 #: Bytes of context.
@@ -77,19 +76,15 @@ def corpus_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [(text or b"").lower() for text in batch.column(0).to_pylist()]
-            words: Counter = Counter()
-            grams: list[tuple[np.ndarray, np.ndarray]] = []
             for part in _chunks(values):
-                for text in part:
-                    words.update(split_words(text))
-                grams.append(np.unique(byte_grams(part, order)[0], return_counts=True))
-            marks = np.append(FINGERPRINTS.of(list(words)), np.uint64(END_WORD)).view(np.int64)
-            counts = np.fromiter((*words.values(), len(values)), np.int64, len(marks))
-            for kind, keys, numbers in ((WORD, marks, counts), *((GRAM, *gram) for gram in grams)):
-                yield pa.record_batch(
-                    [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys), pa.array(numbers.astype(np.int64))],
-                    names=["kind", "key", "n"],
-                )
+                ends = np.full(len(part), END_WORD, np.uint64)
+                marks = np.concatenate([word_marks(b" ".join(part)), ends]).view(np.int64)
+                for kind, found in ((WORD, marks), (GRAM, byte_grams(part, order)[0])):
+                    keys, numbers = np.unique(found, return_counts=True)
+                    yield pa.record_batch(
+                        [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys), pa.array(numbers.astype(np.int64))],
+                        names=["kind", "key", "n"],
+                    )
 
     return texts.mapInArrow(count, "kind tinyint, key bigint, n bigint").groupBy("kind", "key").agg(F.sum("n").alias("n"))
 
@@ -221,7 +216,7 @@ def language_scores(
             grams, starts = byte_grams(part, ORDER)
             lengths = np.add.reduceat(trie.value.code_lengths(grams), starts)
             for text, length in zip(part, lengths.tolist(), strict=True):
-                marks = np.append(FINGERPRINTS.of(split_words(text)), np.uint64(END_WORD)).view(np.int64)
+                marks = np.append(word_marks(text), np.uint64(END_WORD)).view(np.int64)
                 at = names.get_indexer(marks)
                 seen = at >= 0
                 logs = np.log10(numbers[at[seen]] + 0.5).sum()

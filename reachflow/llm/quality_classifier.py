@@ -2,8 +2,8 @@
 
 A random forest proposes rules: every path from a root to a node is a
 conjunction of thresholds on text statistics.  Lasso logistic regression keeps
-the few that matter and weighs them.  The result is a Spark column expression,
-so scoring needs no user functions and reads each text once.
+the few that matter and weighs them.  The result is a Spark column expression
+over the statistics, which one pass over each text gives.
 """
 
 from __future__ import annotations
@@ -13,40 +13,80 @@ import re
 from dataclasses import dataclass
 from functools import reduce
 
+import numpy as np
+import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 
 from reachflow.llm.scratch import stored
-from reachflow.llm.statistics import where_computed, with_statistics
+from reachflow.llm.statistics import STOP_WORDS
+from reachflow.llm.words import word_marks, word_runs
+from reachflow.session import ship_package
 
 #: Labelled rows that the classifier is fitted on at most, picked by a hash of their ids.
 MAX_LABELLED = 20_000
 TREES, DEPTH, PENALTY = 12, 3, 0.002
+#: Words of the runs that count as repeated where they occur again in a text.
+RUN_WORDS = 5
 #: Tasks of each fitting step: the labelled rows are a few MB, and fitting passes over them about a hundred times.
 FIT_TASKS = 4
 
-#: name: (numerator, denominator) of the statistics that rules may test.
-RATIOS = {
-    "word_length": ("word_chars", "n_words"),
-    "symbols": ("n_symbols", "n_words"),
-    "repeated_words": ("n_repeat_words", "n_words"),
-    "repeated_lines": ("n_dup_lines", "n_lines"),
-    "stop_words": ("n_stop_words", "n_words"),
-    "capitals": ("n_capitals", "word_chars"),
-    "line_words": ("n_words", "n_lines"),
-}
-FEATURES = ("log_words", *RATIOS)
-
-
-def _features(statistics: str) -> Column:
-    """The tested numbers as a struct; ratios of empty texts are 0."""
-    ratios = (
-        F.coalesce(F.col(f"{statistics}.{top}") / F.nullif(F.col(f"{statistics}.{bottom}"), F.lit(0)), F.lit(0.0)).alias(name)
-        for name, (top, bottom) in RATIOS.items()
+#: Numbers that rules may test.
+FEATURES = (
+    "log_words", "word_length", "symbols", "repeated_words", "repeated_lines", "stop_words", "capitals", "line_words"
+)
+
+_STOP_WORDS = np.sort(word_marks(" ".join(STOP_WORDS).encode()))
+_SYMBOLS, _CAPITALS, _SPACE = b"#*$%&|<>", b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b" \t\n\v\f\r"
+#: Bytes that continue a character begun before them.
+_CONTINUED = bytes(range(0x80, 0xC0))
+
+
+def _repeated_words(marks: np.ndarray) -> int:
+    """Words in runs that occur again in the text, each counted once."""
+    runs = word_runs(marks, RUN_WORDS)
+    ordered = np.sort(runs)
+    again = ordered[1:][ordered[1:] == ordered[:-1]]
+    if not len(again):
+        return 0
+    return np.count_nonzero(np.convolve(np.isin(runs, again), np.ones(RUN_WORDS)))
+
+
+def text_features(text: bytes | None) -> tuple[float, ...]:
+    """``FEATURES`` of a whole text in UTF-8; all are 0 for a text without words."""
+    marks = word_marks(text)
+    if not len(marks):
+        return (0.0,) * len(FEATURES)
+    count, without = len(marks), lambda kind: len(text.translate(None, kind))
+    characters = without(_SPACE + _CONTINUED)
+    lines = [line for line in text.split(b"\n") if line.strip()]
+    stops = _STOP_WORDS[_STOP_WORDS.searchsorted(marks) % len(_STOP_WORDS)] == marks
+    return (
+        math.log1p(count),
+        characters / count,
+        (len(text) - without(_SYMBOLS)) / count,
+        _repeated_words(marks) / count,
+        1 - len(set(lines)) / len(lines),
+        np.count_nonzero(stops) / count,
+        (len(text) - without(_CAPITALS)) / characters,
+        count / len(lines),
     )
-    return F.struct(F.log1p(f"{statistics}.n_words").alias("log_words"), *ratios)
+
+
+def _features(text_column: str) -> Column:
+    """The tested numbers as a struct, from one pass over each text."""
+    kind = pa.struct([(name, pa.float64()) for name in FEATURES])
+
+    @arrow_udf(", ".join(f"{name} double" for name in FEATURES))
+    def features(texts: pa.Array) -> pa.Array:
+        rows = (dict(zip(FEATURES, text_features(text.as_py()), strict=True)) for text in texts)
+        return pa.array(rows, kind)
+
+    # Spark repeats deterministic functions in every filter and rule above them.
+    return features.asNondeterministic()(F.col(text_column).cast("binary"))
 
 
 @dataclass(frozen=True)
@@ -98,8 +138,9 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
         .limit(MAX_LABELLED)
     )
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    known = with_statistics(texts.join(F.broadcast(picked), "id"), "text", "found")
-    rows = stored(known.select("label", _features("found").alias("x"))).coalesce(FIT_TASKS)
+    ship_package(docs.sparkSession)
+    known = texts.join(F.broadcast(picked), "id").select("label", _features("text").alias("x"))
+    rows = stored(known).coalesce(FIT_TASKS)
     count, good = rows.agg(F.count("*"), F.coalesce(F.sum("label"), F.lit(0.0))).first()
     if good in (0, count):
         share = (good + 0.5) / (count + 1)
@@ -111,7 +152,7 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
         return RuleEnsemble(math.log(good / (count - good)), ())
     flags = rows.select("label", *(rule.holds("x").alias(f"r{i}") for i, rule in enumerate(rules)))
     fires = VectorAssembler(inputCols=flags.columns[1:], outputCol="features").transform(flags).select("label", "features")
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=60).fit(fires)
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=20, tol=1e-4).fit(fires)
     weights = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(lasso.intercept, tuple((rule, w) for rule, w in weights if w))
 
@@ -122,8 +163,8 @@ def with_quality(docs: DataFrame, model: RuleEnsemble, text_column: str = "text"
     NULL counts as an empty text.  Equal texts get equal scores.  A column of
     ``docs`` that is named ``into`` is replaced.
     """
-    found = with_statistics(docs, text_column, into).withColumn(into, _features(into))
-    found = found.withColumn(into, F.struct(model.score(into).alias("score")))
+    ship_package(docs.sparkSession)
+    found = docs.withColumn(into, _features(text_column)).withColumn(into, F.struct(model.score(into).alias("score")))
     return found.withColumn(into, F.col(into).withField("predicted", (F.col(f"{into}.score") >= 0.5).cast("int")))
 
 
@@ -132,4 +173,4 @@ def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = fit_rules(docs, labels)
     named = docs.withColumnsRenamed({c: f"c{i}" for i, c in enumerate(docs.columns)})
     scored = with_quality(named, model, text_column=f"c{docs.columns.index('text')}")
-    return where_computed(scored, F.col("quality.predicted") == 1).drop("quality").toDF(*docs.columns)
+    return scored.where("quality.predicted = 1").drop("quality").toDF(*docs.columns)
