@@ -346,6 +346,16 @@ def run_alerts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def retry_spikes(spark: SparkSession, source_dir: str, window_days=14, factor=2.0) -> DataFrame:
+    """Runs with far more retried provider calls than their campaign's usual."""
+    return AL.retry_spikes(_attempts(spark, source_dir), window_days, factor)
+
+
+def skip_spikes(spark: SparkSession, source_dir: str, window_days=14, factor=2.0) -> DataFrame:
+    """Runs that skipped unusually many recipients messaged before."""
+    return AL.skip_spikes(_t(spark, source_dir, "run_report"), window_days, factor)
+
+
 def append_report(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Append the report table's rows as run results to a report store."""
     store = store or new_store(spark, "report")

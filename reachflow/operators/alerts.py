@@ -97,6 +97,55 @@ def run_alerts(
     )
 
 
+def _with_spike(runs: DataFrame, value: str, group: list[str], window_days: int, factor: float) -> DataFrame:
+    """Add ``baseline``, the group's mean of ``value`` over the days before a run, and ``spike``.
+
+    ``spike`` is false without a baseline or a value; values that exceed the
+    limit by rounding only are none.
+    """
+    days = Window.partitionBy(*group).orderBy(F.unix_date("run_date")).rangeBetween(-window_days, -1)
+    baseline = F.when(F.col("run_date").isNotNull(), F.avg(value).over(days))
+    limit = factor * F.col("baseline") * (1 + 1e-9)
+    return runs.withColumn("baseline", baseline).withColumn("spike", F.coalesce(F.col(value) > limit, F.lit(False)))
+
+
+def retry_spikes(attempts: DataFrame, window_days: int = R.HISTORY_DAYS, factor: float = 2.0) -> DataFrame:
+    """Runs that retried provider calls far more often than their campaign usually does.
+
+    One row per run and cause of retries (429, 5xx, exception).  A run spikes
+    when its retries per batch exceed ``factor`` times the mean of the
+    campaign's runs in the ``window_days`` days before it.
+    """
+    runs = DL.delivery_metrics(attempts).select(
+        "campaign_id", "run_date", "dag_run_id", "batches",
+        F.col("retries_429").alias("429"), F.col("retries_5xx").alias("5xx"), F.col("retries_exception").alias("exception"),
+    )
+    causes = runs.unpivot(
+        ["campaign_id", "run_date", "dag_run_id", "batches"], ["429", "5xx", "exception"], "cause", "retries"
+    )
+    rates = causes.withColumn("retry_rate", F.col("retries") / F.col("batches"))
+    return _with_spike(rates, "retry_rate", ["campaign_id", "cause"], window_days, factor).select(
+        "campaign_id", "run_date", "dag_run_id", "cause", "retries", "retry_rate", "baseline", "spike"
+    )
+
+
+def skip_spikes(report: DataFrame, window_days: int = R.HISTORY_DAYS, factor: float = 2.0) -> DataFrame:
+    """Successful runs that skipped unusually many recipients messaged before.
+
+    ``rerun`` marks days with several successful runs of a campaign: there the
+    send guard skips whom the first run reached.  A spike without it needs a look.
+    """
+    same_day = Window.partitionBy("campaign_id", "run_date")
+    runs = report.where(F.col("status") == F.lit(R.SUCCESS)).select(
+        "campaign_id", "run_date", "dag_run_id", "total_skipped",
+        F.try_divide(F.col("total_skipped").cast("double"), F.col("audience_count")).alias("skipped_share"),
+        (F.count("*").over(same_day) > 1).alias("rerun"),
+    )
+    return _with_spike(runs, "skipped_share", ["campaign_id"], window_days, factor).select(
+        "campaign_id", "run_date", "dag_run_id", "total_skipped", "skipped_share", "baseline", "spike", "rerun"
+    )
+
+
 def _over_windows(minutes: DataFrame, rules: DataFrame, key: str, totals: list[Column]) -> DataFrame:
     """Totals of per-minute rows over every window, one row per window and rule on its metric.
 
