@@ -5,6 +5,10 @@ byte is predicted from the longest known context; if it never followed there,
 the model pays for an escape and tries the next shorter context, where bytes
 that the longer one already offered are excluded.  A unigram word model scores
 the same texts for comparison.
+
+The trie keeps every count, so it is spread over the tasks by the last bytes
+of the contexts.  Each task prices the distinct runs of bytes that end there;
+documents then add up the prices of their runs.
 """
 
 from __future__ import annotations
@@ -25,14 +29,18 @@ from reachflow.session import ship_package
 
 #: Bytes of context.
 ORDER = 5
-#: Contexts with their next byte that the model keeps of each length: the most frequent of the whole corpus.
-MAX_GRAMS = 1_000_000
+#: Last bytes of a context that decide which task holds it; every task holds the counts of shorter contexts.
+TAIL = 3
+#: Most frequent runs of bytes whose costs every task holds; those of other runs are joined.
+COMMON_GRAMS = 1_000_000
 #: Most frequent words whose counts every task holds; those of other words are joined.
 COMMON_WORDS = 500_000
 #: Closes a text and stands before its first byte; UTF-8 has no such byte.
 END = 0xFF
-#: Bytes that are counted or scored at once.
+#: Bytes that are scored at once, and rows of the trie that are priced at once.
 CHUNK = 1 << 20
+#: Bytes that are counted at once; the more, the fewer rows repeat a key.
+COUNTED = 1 << 21
 
 WORD, GRAM = 0, 1
 #: Fingerprint of the end that closes each text.
@@ -55,31 +63,34 @@ def byte_grams(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
     return grams[wanted], np.concatenate([[0], np.cumsum(lengths)])[:-1]
 
 
-def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
+def _chunks(texts: list[bytes], limit: int = CHUNK) -> Iterator[list[bytes]]:
     part, size = [], 0
     for text in texts:
         part.append(text)
         size += len(text)
-        if size >= CHUNK:
+        if size >= limit:
             yield part
             part, size = [], 0
     if part:
         yield part
 
 
-def corpus_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
+def corpus_counts(texts: DataFrame, kinds: tuple[int, ...] = (WORD, GRAM)) -> DataFrame:
     """Counts of words (by fingerprint) and of bytes after their contexts in all ``texts``.
 
     Each document also has one end, which counts as a word.
     """
 
+    def marks(part: list[bytes]) -> np.ndarray:
+        ends = np.full(len(part), END_WORD, np.uint64)
+        return np.concatenate([word_marks(b" ".join(part)), ends]).view(np.int64)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             values = [(text or b"").lower() for text in batch.column(0).to_pylist()]
-            for part in _chunks(values):
-                ends = np.full(len(part), END_WORD, np.uint64)
-                marks = np.concatenate([word_marks(b" ".join(part)), ends]).view(np.int64)
-                for kind, found in ((WORD, marks), (GRAM, byte_grams(part, order)[0])):
+            for part in _chunks(values, COUNTED):
+                for kind in kinds:
+                    found = byte_grams(part, ORDER)[0] if kind == GRAM else marks(part)
                     keys, numbers = np.unique(found, return_counts=True)
                     yield pa.record_batch(
                         [pa.array(np.full(len(keys), kind, np.int8)), pa.array(keys), pa.array(numbers.astype(np.int64))],
@@ -90,7 +101,7 @@ def corpus_counts(texts: DataFrame, order: int = ORDER) -> DataFrame:
 
 
 def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
-    """All rows (``key``, ``n``) with at least the lowest count that leaves at most ``limit`` of them.
+    """All rows (with ``key`` and ``n``) with at least the lowest count that leaves at most ``limit`` of them.
 
     Counts are told apart on a scale of 16 steps per doubling, so that finding
     the lowest one takes a small table whatever the corpus.
@@ -100,22 +111,18 @@ def most_frequent(counts: DataFrame, limit: int) -> pd.DataFrame:
     fitting = sizes["step"][sizes["count"].cumsum() <= limit]
     lowest = int(fitting.min()) if len(fitting) else np.iinfo(np.int32).max
     # As Arrow columns, a million counts take 16 MB on their way.
-    return counts.where(step >= lowest).select("key", "n").toArrow().to_pandas().sort_values("key", ignore_index=True)
+    return counts.where(step >= lowest).toArrow().to_pandas().sort_values("key", ignore_index=True)
 
 
 class ContextTrie:
     """Contexts of 0 to ``order`` bytes, with the counts of what followed each."""
 
-    def __init__(self, levels: list[pd.DataFrame]):
-        """``levels``: for each length of context, ``key`` (context, then byte) and ``n``, sorted by key."""
-        self.keys, self.counts = [], []
-        for level, rows in enumerate(levels):
-            keys, counts = rows["key"].to_numpy(np.int64), rows["n"].to_numpy(np.int64)
-            if level:  # what follows a context must also follow its shorter one
-                known = np.isin(keys & (256**level - 1), self.keys[-1])
-                keys, counts = keys[known], counts[known]
-            self.keys.append(keys)
-            self.counts.append(counts)
+    def __init__(self, levels: list[tuple[np.ndarray, np.ndarray]]):
+        """``levels``: for each length of context, sorted keys (context, then byte) and their counts.
+
+        What follows a context must also follow its shorter one.
+        """
+        self.keys, self.counts = [list(side) for side in zip(*levels, strict=True)]
 
     @cached_property
     def grams(self) -> list[pd.Index]:
@@ -173,13 +180,61 @@ class ContextTrie:
         return cost
 
 
-def fit_trie(grams: DataFrame, order: int = ORDER, limit: int = MAX_GRAMS) -> ContextTrie:
-    """Trie from the counts of the longest contexts; shorter ones are sums over them."""
-    levels = []
-    for length in range(order + 1):
-        shorter = grams.groupBy(F.col("key").bitwiseAND(256 ** (length + 1) - 1).alias("key")).agg(F.sum("n").alias("n"))
-        levels.append(most_frequent(shorter, limit))
-    return ContextTrie(levels)
+def _after_last(keys: np.ndarray, counts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys and counts when only the last ``length`` bytes of context are told apart."""
+    short, at = np.unique(keys & (256 ** (length + 1) - 1), return_inverse=True)
+    return short, np.bincount(at, counts, len(short)).astype(np.int64)
+
+
+def _whole_tails(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Rows sorted by ``tail`` in large parts, each with all rows of its tails."""
+    held, size, limit = [], 0, CHUNK
+    for batch in batches:
+        held.append(batch)
+        size += batch.num_rows
+        if size >= limit:
+            rows = pa.Table.from_batches(held)
+            tails = rows["tail"].to_numpy()
+            cut = int(tails.searchsorted(tails[-1]))
+            if cut:
+                yield rows.slice(0, cut)
+            held, size = rows.slice(cut).to_batches(), size - cut
+            limit = size + CHUNK
+    if size:
+        yield pa.Table.from_batches(held)
+
+
+def gram_costs(trained: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Cost of all ``wanted`` bytes after their contexts, from the counts of all ``trained`` ones.
+
+    Both have ``key`` and ``n``.  A cost depends on contexts with the same last
+    bytes and on shorter ones.  Of either, a task holds at most as many as
+    three bytes and a next one allow, whatever the corpus.
+    """
+    last = F.col("key").bitwiseAND(256**TAIL - 1).alias("key")
+    short = trained.groupBy(last).agg(F.sum("n").alias("n")).toArrow()
+    shared = trained.sparkSession.sparkContext.broadcast((short["key"].to_numpy(), short["n"].to_numpy()))
+
+    def price(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_tails(batches):
+            keys, known, n = (rows[c].to_numpy() for c in ("key", "known", "n"))
+            own = keys[known > 0], known[known > 0]
+            levels = [_after_last(*(shared.value if length < TAIL else own), length) for length in range(ORDER + 1)]
+            asked = n > 0
+            costs = ContextTrie(levels).code_lengths(keys[asked])
+            yield pa.record_batch([pa.array(keys[asked]), pa.array(n[asked]), pa.array(costs)], names=["key", "n", "cost"])
+
+    none = F.lit(0).cast("bigint")
+    return (
+        trained.select("key", F.col("n").alias("known"), none.alias("n"))
+        .union(wanted.select("key", none, "n"))
+        .groupBy("key")
+        .agg(F.sum("known").alias("known"), F.sum("n").alias("n"))
+        .withColumn("tail", F.shiftright("key", 8).bitwiseAND(256**TAIL - 1))
+        .repartition("tail")
+        .sortWithinPartitions("tail")
+        .mapInArrow(price, "key bigint, n bigint, cost double")
+    )
 
 
 def language_scores(
@@ -197,32 +252,40 @@ def language_scores(
 
     NULL and empty texts consist of the end alone.  Rows that share an id, or
     have none, are scored apart.  Without training texts every byte is equally
-    likely.  Every training text counts in full; the models keep the counts
-    that occur most, and word counts beyond those are joined.
+    likely.  Every training text counts in full, and the models keep all
+    counts.  ``docs`` is read twice and must give the same rows both times.
     """
     spark = docs.sparkSession
     ship_package(spark)
     counts = stored(corpus_counts(training.select(F.col(text_column).cast("binary"))))
-    trie = spark.sparkContext.broadcast(fit_trie(counts.where(F.col("kind") == GRAM)))
+    wanted = corpus_counts(docs.select(F.col(text_column).cast("binary")), (GRAM,))
+    costs = stored(gram_costs(counts.where(F.col("kind") == GRAM).select("key", "n"), wanted.select("key", "n")))
+    common_costs = most_frequent(costs, COMMON_GRAMS)
+    # The last cost is that of runs which are joined later.
+    priced = spark.sparkContext.broadcast((pd.Index(common_costs["key"]), np.append(common_costs["cost"], 0.0)))
     words = counts.where(F.col("kind") == WORD).select("key", "n")
     tokens, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     common_counts = most_frequent(words, COMMON_WORDS)
     common = spark.sparkContext.broadcast((pd.Index(common_counts["key"]), common_counts["n"].to_numpy()))
 
-    @arrow_udf("struct<n_tokens:bigint,n_known:bigint,logs:double,score:double,rare:array<bigint>>")
+    @arrow_udf(
+        "struct<n_tokens:bigint,n_known:bigint,logs:double,score:double,rare:array<bigint>,rare_grams:array<bigint>>"
+    )
     def score(texts: pa.Array) -> pa.Array:
-        rows, (names, numbers) = [], common.value
+        rows, (names, numbers), (common_grams, prices) = [], common.value, priced.value
         for part in _chunks([(text or b"").lower() for text in texts.to_pylist()]):
             grams, starts = byte_grams(part, ORDER)
-            lengths = np.add.reduceat(trie.value.code_lengths(grams), starts)
-            for text, length in zip(part, lengths.tolist(), strict=True):
+            places = common_grams.get_indexer(grams)
+            lengths = np.add.reduceat(prices[places], starts)
+            unpriced = [run[place < 0] for run, place in zip(np.split(grams, starts[1:]), np.split(places, starts[1:]))]
+            for text, length, others in zip(part, lengths.tolist(), unpriced, strict=True):
                 marks = np.append(word_marks(text), np.uint64(END_WORD)).view(np.int64)
                 at = names.get_indexer(marks)
                 seen = at >= 0
                 logs = np.log10(numbers[at[seen]] + 0.5).sum()
-                rows.append((len(marks), int(seen.sum()), float(logs), -length, marks[~seen]))
-        names_ = ["n_tokens", "n_known", "logs", "score", "rare"]
-        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64())]
+                rows.append((len(marks), int(seen.sum()), float(logs), -length, marks[~seen], others))
+        names_ = ["n_tokens", "n_known", "logs", "score", "rare", "rare_grams"]
+        types = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), pa.list_(pa.int64()), pa.list_(pa.int64())]
         columns = zip(*rows, strict=True) if rows else [[]] * len(types)
         return pa.StructArray.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names_)
 
@@ -238,13 +301,19 @@ def language_scores(
         .groupBy("row")
         .agg(F.sum("times").alias("times"), F.sum(F.col("times") * F.log10(F.col("n") + 0.5)).alias("more"))
     )
+    further = (
+        scored.select("row", F.explode("rare_grams").alias("key"))
+        .join(costs.select("key", "cost"), "key")
+        .groupBy("row")
+        .agg(F.sum("cost").alias("further"))
+    )
     known = F.col("n_known") + F.coalesce("times", F.lit(0))
     logs = F.col("logs") + F.coalesce("more", F.lit(0.0)) + (F.col("n_tokens") - known) * F.log10(F.lit(0.5))
-    return scored.join(found, "row", "left").select(
+    return scored.join(found, "row", "left").join(further, "row", "left").select(
         id_column,
         "n_tokens",
         known.alias("n_known"),
         F.lit(tokens).cast("bigint").alias("train_tokens"),
         (logs - F.col("n_tokens") * F.log10(F.lit(tokens + 0.5 * (kinds + 1)))).alias("base_score"),
-        "score",
+        (F.col("score") - F.coalesce("further", F.lit(0.0))).alias("score"),
     )

@@ -1,9 +1,11 @@
 """Document operators against plain restatements, on small rows made up for the tests."""
 
+import math
 import os
 import random
 import re
 import zlib
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -144,6 +146,38 @@ def test_next_byte_probabilities_sum_to_one_and_texts_are_scored_apart(docs):
     assert (empty.n_known == 0).all() and (empty.train_tokens == 0).all()
 
 
+def test_scores_use_every_context_count(docs, monkeypatch):
+    monkeypatch.setattr(language_model, "COMMON_GRAMS", 200)
+    order, end = language_model.ORDER, b"\xff"
+    follows = [defaultdict(Counter) for _ in range(order + 1)]
+
+    def steps(text):
+        data = end * order + (text or "").lower().encode() + end
+        return [(data[at - order : at], data[at]) for at in range(order, len(data))]
+
+    for row in docs.where("doc_id < 60").collect():
+        for context, byte in steps(row.text):
+            for length in range(order + 1):
+                follows[length][context[order - length :]][byte] += 1
+
+    def probability(context, byte):
+        share, offered = 1.0, set()
+        for length in range(order, -1, -1):
+            counts = follows[length].get(context[order - length :], {})
+            left = {b: n for b, n in counts.items() if b not in offered}
+            if byte in left:
+                return share * (left[byte] - 0.5) / sum(left.values())
+            share *= len(left) / 2 / sum(left.values()) if left else 1
+            offered |= set(counts)
+        return share / (256 - len(offered))
+
+    rows = docs.where("doc_id >= 50")
+    texts = {row.doc_id: row.text for row in rows.collect()}
+    for row in language_model.language_scores(rows, docs.where("doc_id < 60")).collect():
+        expected = sum(math.log10(probability(*step)) for step in steps(texts[row.doc_id]))
+        assert row.score == pytest.approx(expected)
+
+
 def test_classifier_learns_rules_that_hold_on_other_texts(spark, docs):
     good = docs.where("doc_id < 60").select("text").distinct()
     both = good.withColumn("quality", F.lit(1)).union(good.select(F.regexp_replace("text", " ", "### "), F.lit(0)))
