@@ -33,11 +33,13 @@ from reachflow.session import ship_package
 SHINGLE_WORDS = 5
 #: Percent of the union that two sets must share.
 SIMILARITY = 85
-#: At 0.85, five rows agree in 0.44 of bands, so all 24 bands miss a pair in 1 of 1.3 million cases.
-BANDS, ROWS = 24, 5
+#: Percent from which ``without_near_duplicates`` drops a copy.
+COPY_SIMILARITY = 80
+#: At 0.80, five rows agree in 0.33 of bands, so all 36 bands miss a pair in 1 of 1.6 million cases.
+BANDS, ROWS = 36, 5
 #: Low bits kept of each minimum; different minima agree in one of 16.
 BITS = 4
-#: Estimates from 120 minima vary by 0.035 near the threshold; a pair goes on from this far below it.
+#: Estimates from 180 minima vary by 0.031 near the threshold; a pair goes on from this far below it.
 MARGIN = 0.15
 #: Members of a band that one task compares with each other.
 BLOCK = 1000
@@ -251,9 +253,9 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group (that with the smallest id), with all columns.
+    """One document of each group of at least 80 percent similarity (that with the smallest id), with all columns.
 
     Documents without words or without an id stay.
     """
-    dropped = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
+    dropped = near_duplicates(docs, similarity=COPY_SIMILARITY).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
     return docs.join(stored(dropped), docs["doc_id"] == F.col("dropped_id"), "left_anti")

@@ -59,6 +59,14 @@ def test_near_duplicates_match_all_pairs(docs):
             assert (row.n_shingles, row.component_id, row.kept) == expected
 
 
+def test_copies_are_dropped_from_four_fifths_on(spark):
+    words = [f"w{i}" for i in range(94)]  # 90 runs of five words
+    copies = [" ".join(words[: 94 - n] + [f"x{i}" for i in range(n)]) for n in (0, 10, 11)]
+    near, apart = (spark.createDataFrame([(1, copies[0]), (2, copies[n])], "doc_id bigint, text string") for n in (1, 2))
+    assert near_duplicates.without_near_duplicates(near).count() == 1  # 80 of 100 runs shared
+    assert near_duplicates.without_near_duplicates(apart).count() == 2  # 79 of 101
+
+
 def test_components_of_a_chain_and_of_no_links(spark):
     links = spark.range(1, 40).selectExpr("id a", "id + 1 b")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 1) for i in range(1, 41)}
