@@ -65,3 +65,19 @@ def test_files_without_a_notice_inherit_from_the_nearest_directory(spark):
         "r/LICENSE": ("MIT", "notice"), "r/a/COPYING": ("Apache-2.0", "notice"), "r/a/b/x.py": ("Apache-2.0", "r/a"),
         "r/c/y.py": ("MIT", "r"), "r/a/z.py": ("CC-BY-NC-4.0", "notice"), "s/x": (None, None), None: (None, None), "LICENSES": (None, None),
     }
+
+
+def test_identifiers_and_whole_licence_texts_are_found(spark):
+    texts = dict(licenses.licence_texts())
+    header = "#!/bin/sh\n\n# Copyright (c) 2020 A. Writer\n#\n" + "".join(f"# {line}\n" for line in texts["MIT"].splitlines())
+    files = [
+        ("a/x.c", "/* SPDX-License-Identifier: MIT */\nint x;"), ("a/y.rs", "// SPDX-License-Identifier: Apache-2.0 OR MIT\n"),
+        ("b/LICENSE", "Copyright (c) 2020 A. Writer\n\n" + texts["BSD-3-Clause"]), ("b/x.py", "code"), ("b/y.sh", header + "\necho"),
+        ("c/z.c", "/*\n" + texts["BSD-2-Clause"] + "*/\nint z;"), ("d/COPYING", texts["GPL-3.0"]),
+        ("e/LICENSE", "No warranty is given for the use of the software, and the user of it has to bear all of the cost."),
+    ]
+    found = {r.path: r.license for r in licenses.scan_licenses(spark.createDataFrame(files, "path string, text string")).collect()}
+    assert found == {
+        "a/x.c": "MIT", "a/y.rs": "Apache-2.0 OR MIT", "b/LICENSE": "BSD-3-Clause", "b/x.py": "BSD-3-Clause", "b/y.sh": "MIT",
+        "c/z.c": "BSD-2-Clause", "d/COPYING": "GPL-3.0", "e/LICENSE": None,
+    }
