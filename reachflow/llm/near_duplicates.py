@@ -39,8 +39,9 @@ COPY_SIMILARITY = 80
 BANDS, ROWS = 36, 5
 #: Low bits kept of each minimum; different minima agree in one of 16.
 BITS = 4
-#: Estimates from 180 minima vary by 0.031 near the threshold; a pair goes on from this far below it.
-MARGIN = 0.15
+#: Estimates from 180 minima vary by 0.031 near the threshold; a pair goes on from this far below it,
+#: so that estimates lose fewer pairs than the bands do.
+MARGIN = 0.2
 #: Members of a band that one task compares with each other.
 BLOCK = 1000
 

@@ -67,6 +67,18 @@ def test_copies_are_dropped_from_four_fifths_on(spark):
     assert near_duplicates.without_near_duplicates(apart).count() == 2  # 79 of 101
 
 
+@pytest.mark.parametrize("similarity", [0.8, 0.85])
+def test_estimates_lose_fewer_links_than_bands(similarity):
+    count, chance = near_duplicates.BANDS * near_duplicates.ROWS, 2.0**-near_duplicates.BITS
+    agree = similarity + (1 - similarity) * chance
+    lost = sum(
+        math.comb(count, n) * (1 - agree) ** n * agree ** (count - n)
+        for n in range(count + 1)
+        if 1 - n / count / (1 - chance) < similarity - near_duplicates.MARGIN
+    )
+    assert lost < (1 - similarity**near_duplicates.ROWS) ** near_duplicates.BANDS
+
+
 def test_components_of_a_chain_and_of_no_links(spark):
     links = spark.range(1, 40).selectExpr("id a", "id + 1 b")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 1) for i in range(1, 41)}
