@@ -254,9 +254,19 @@ def near_duplicates(
 
 
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each group of at least 80 percent similarity (that with the smallest id), with all columns.
+    """One row of each group of at least 80 percent similarity (one with the smallest id), with all columns.
 
-    Documents without words or without an id stay.
+    Rows that share an id are judged apart.  Documents without words or
+    without an id stay.
     """
-    dropped = near_duplicates(docs, similarity=COPY_SIMILARITY).where("not kept").select(F.col("doc_id").alias("dropped_id")).distinct()
-    return docs.join(stored(dropped), docs["doc_id"] == F.col("dropped_id"), "left_anti")
+    row = "near_duplicates_row"
+    numbered = stored(docs.withColumn(row, F.monotonically_increasing_id()))
+    groups = near_duplicates(numbered.where("doc_id is not null"), row, similarity=COPY_SIMILARITY)
+    firsts = (
+        groups.join(numbered.select(row, "doc_id"), row)
+        .groupBy("component_id")
+        .agg(F.min(F.struct("doc_id", row)).alias("first"))
+        .select(f"first.{row}")
+    )
+    kept = stored(firsts.union(numbered.where("doc_id is null").select(row)))
+    return numbered.join(kept, row, "left_semi").select(*docs.columns)

@@ -67,6 +67,12 @@ def test_copies_are_dropped_from_four_fifths_on(spark):
     assert near_duplicates.without_near_duplicates(apart).count() == 2  # 79 of 101
 
 
+def test_rows_that_share_an_id_are_dropped_apart(spark):
+    rows = [(2, "a b c d e f"), (2, "a b c d e f"), (2, "g h i j k l"), (1, "g h i j k l"), (3, ""), (None, "a b c d e f")]
+    kept = near_duplicates.without_near_duplicates(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[3:]], key=str)
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.85])
 def test_estimates_lose_fewer_links_than_bands(similarity):
     count, chance = near_duplicates.BANDS * near_duplicates.ROWS, 2.0**-near_duplicates.BITS
