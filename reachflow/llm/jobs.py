@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachflow.llm import (
+    bpe,
     decontamination,
     language_model,
     near_duplicates,
@@ -109,3 +110,15 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = _fold(5) == 1
     scores = language_model.language_scores(docs, docs.where(~held_out))
     return scores.select("doc_id", held_out.alias("held_out"), *scores.columns[1:])
+
+
+def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    ids = _table(spark, source_dir, "documents").select("doc_id", bpe.token_ids(F.col("text")).alias("ids"))
+    decimals = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return ids.select(
+        "doc_id",
+        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.sha2(decimals.cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(bpe.token_text(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+    )
