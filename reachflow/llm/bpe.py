@@ -26,8 +26,10 @@ from pyspark.sql.functions import arrow_udf
 
 from reachflow.session import ship_package
 
-#: Pieces of text that a worker remembers the ids of; its table starts anew beyond that.
-REMEMBERED = 200_000
+#: Pieces of text, and words, that a worker remembers the ids of.
+REMEMBERED = 1 << 18
+#: Longer pieces are not remembered, so that memory stays bounded.
+LONG_PIECE = 100
 #: Pairs of tokens whose compatibility a worker remembers.
 PAIRS = 1 << 20
 _SPACE, _SEPARATORS = regex.compile(r"\s+"), regex.compile(r"[\x1c-\x1f]")
@@ -45,8 +47,8 @@ def _byte_characters() -> dict[str, str]:
     return {chr(b): chr(b) for b in plain} | {chr(256 + i): chr(b) for i, b in enumerate(others)}
 
 
-class PairEncoder(dict):
-    """Ids, as little-endian 32-bit values, of text between white space.
+class PairEncoder:
+    """Token ids, as little-endian 32-bit values.
 
     Words are strings with one character for each byte; the last byte of a
     word is raised by 256, so that tokens with a word end match only there.
@@ -72,6 +74,8 @@ class PairEncoder(dict):
             self.ranks[pair] = rank
             self.parts.setdefault(ids[left + right], (rank, *pair))
         self.compatible = functools.lru_cache(PAIRS)(self._apart)
+        self.ids_of_piece = functools.lru_cache(REMEMBERED)(self._ids_of_piece)
+        self.ids_of_word = functools.lru_cache(REMEMBERED)(self._ids_of_word)
         # A token that its own bytes do not merge into never occurs.
         whole = {
             word: i for i, word in spelled.items() if i not in self.parts or self._apart(*self.parts[i][1:], self.parts[i][0])
@@ -112,27 +116,27 @@ class PairEncoder(dict):
             else:
                 return True
 
-    def word_ids(self, word: str) -> list[int]:
-        """Ids of a word whose last character is raised by 256."""
+    def _ids_of_word(self, word: str) -> bytes:
+        sizes, shorter, compatible = self.sizes, self.shorter, self.compatible
         longest = [None] * len(word)
         for end, token in self.automaton.iter(word):  # later ends are longer
-            longest[end + 1 - self.sizes[token]] = token
+            longest[end + 1 - sizes[token]] = token
         found, place, failed = [], 0, set()
         token = longest[0]
         while place < len(word):
             while token is not None and (
-                place + self.sizes[token] in failed or (found and not self.compatible(found[-1], token))
+                place + sizes[token] in failed or (found and not compatible(found[-1], token))
             ):
-                token = self.shorter[token]
+                token = shorter[token]
             if token is None:
                 failed.add(place)
-                place -= self.sizes[found[-1]]
-                token = self.shorter[found.pop()]
+                place -= sizes[found[-1]]
+                token = shorter[found.pop()]
             else:
                 found.append(token)
-                place += self.sizes[token]
+                place += sizes[token]
                 token = longest[place] if place < len(word) else None
-        return found
+        return array.array("I", found).tobytes()
 
     @functools.cached_property
     def library(self):
@@ -150,30 +154,28 @@ class PairEncoder(dict):
                 return [self._word_end(word) for word, _ in words]
         # The library lower-cases each character by itself, also a final sigma.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        words = (word.encode().decode("latin-1") for word in self.words.findall(text))
+        words = self.words.findall(text)
+        if not text.isascii():
+            words = [word.encode().decode("latin-1") for word in words]
         return [word[:-1] + chr(ord(word[-1]) + 256) for word in words]
 
-    def __missing__(self, piece: str) -> bytes:
-        ids, at = array.array("I"), 0
+    def _ids_of_piece(self, piece: str) -> bytes:
+        encode = self.ids_of_word if len(piece) <= LONG_PIECE else self._ids_of_word
+        ids, at = [], 0
         for mark in self.cut.finditer(piece):
-            for word in self._split(piece[at : mark.start()]):
-                ids.extend(self.word_ids(word))
-            ids.append(self.special[mark[0]])
+            ids += map(encode, self._split(piece[at : mark.start()]))
+            ids.append(array.array("I", [self.special[mark[0]]]).tobytes())
             at = mark.end()
-        for word in self._split(piece[at:]):
-            ids.extend(self.word_ids(word))
-        value = ids.tobytes()
-        if len(piece) < 100:
-            if len(self) >= REMEMBERED:
-                self.clear()
-            self[piece] = value
-        return value
+        ids += map(encode, self._split(piece[at:]))
+        return b"".join(ids)
 
     def of(self, text: str) -> bytes:
         """Ids of a text.  No word reaches across white space, so pieces between it are encoded apart."""
         # str.split takes four separator characters for white space that no pattern does.
         pieces = _SPACE.split(text) if _SEPARATORS.search(text) else text.split()
-        return b"".join(map(self.__getitem__, pieces))
+        if max(map(len, pieces), default=0) <= LONG_PIECE:
+            return b"".join(map(self.ids_of_piece, pieces))
+        return b"".join((self.ids_of_piece if len(piece) <= LONG_PIECE else self._ids_of_piece)(piece) for piece in pieces)
 
 
 class TokenTexts:
@@ -226,7 +228,8 @@ def token_ids(texts: Column, tokenizer_file: str | None = None) -> Column:
         offsets = np.cumsum([0, *(len(found) // 4 for found in ids)], dtype=np.int32)
         return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
 
-    return encode(texts)
+    # Spark would inline a deterministic function where its result is used, and encode again for each use.
+    return encode.asNondeterministic()(texts)
 
 
 def token_text(ids: Column, tokenizer_file: str | None = None) -> Column:
