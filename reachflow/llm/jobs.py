@@ -15,6 +15,7 @@ from reachflow.llm import (
     quality_classifier,
     quality_rules,
     url_filter,
+    vector_codes,
     warc,
 )
 
@@ -122,3 +123,14 @@ def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
         F.sha2(decimals.cast("binary"), 256).alias("ids_sha256"),
         F.sha2(bpe.token_text(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def compress_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Code and error of every vector, and the errors summed over its label."""
+    codes = vector_codes.vector_codes(_table(spark, source_dir, "embeddings")).select(
+        "row.vec_id", "row.label", F.lower(F.hex("code")).alias("code"), "error", "codebooks_sha256"
+    )
+    labels = codes.groupBy(F.col("label").alias("same")).agg(F.sum("error").alias("label_error"))
+    return codes.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
+        "vec_id", "code", "error", "label_error", "codebooks_sha256"
+    )
