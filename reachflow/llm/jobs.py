@@ -14,6 +14,7 @@ from reachflow.llm import (
     piece_counts,
     quality_classifier,
     quality_rules,
+    ranked_search,
     url_filter,
     vector_codes,
     warc,
@@ -134,3 +135,8 @@ def compress_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
     return codes.join(labels, F.col("label").eqNullSafe(F.col("same"))).select(
         "vec_id", "code", "error", "label_error", "codebooks_sha256"
     )
+
+
+def search_benchmark(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 documents closest to each benchmark item by its words."""
+    return ranked_search.best_documents(_table(spark, source_dir, "documents"), _table(spark, source_dir, "benchmark"))
