@@ -6,10 +6,10 @@
 3. Representatives that share a band are candidates.  Each is compared with
    the band's most popular member rather than with every other one; a copy's
    original is popular in all its bands, so one round joins most groups.
-4. Bands that still hold several groups are compared in full, in blocks of
-   packed minima, and only pairs of different groups go on.
-5. Packed minima drop pairs that are clearly apart; the rest are confirmed
-   on their full shingle sets.
+4. Bands that still hold several groups are compared in full, in blocks.
+   Packed minima tell which members may be similar to one of another group;
+   only those are compared on their full shingle sets, in one task per pair of
+   blocks, which returns no more links than it takes to join their groups.
 """
 
 from __future__ import annotations
@@ -26,7 +26,8 @@ from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import DoubleType
 
 from reachflow.llm.components import connected_components
-from reachflow.llm.scratch import stored
+from reachflow.llm.scratch import stored, tidy
+from reachflow.llm.url_filter import rows_that_may_match
 from reachflow.llm.words import scramble, shingles
 from reachflow.session import ship_package
 
@@ -120,6 +121,20 @@ def _estimate(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array(estimated_similarity(_unpacked(a.to_pylist()), _unpacked(b.to_pylist())))
 
 
+def _sets_of(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
+    """Full shingle sets (``id``, ``found``) of the documents listed in ``nodes``.
+
+    Bloom filters of the wanted ids keep all other texts out of the join.
+    """
+    wanted = stored(nodes.distinct())
+    texts = rows_that_may_match(docs, "id", wanted.select(F.col("node").alias("key")))
+    return stored(
+        texts.join(wanted, texts["id"] == wanted["node"], "left_semi").select(
+            "id", _shingle_arrays(words)("text").alias("found")
+        )
+    )
+
+
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
     """Of candidate ``pairs`` (a, b), those whose full shingle sets are similar enough."""
     minima = nodes.select("node", "minima")
@@ -129,11 +144,7 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
         .where(_estimate("minima_a", "minima_b") >= similarity / 100 - MARGIN)
         .select("a", "b")
     )
-    wanted = likely.select(F.col("a").alias("node")).union(likely.select("b")).distinct()
-    sets = stored(
-        docs.join(wanted, docs["id"] == wanted["node"], "left_semi")
-        .select("id", _shingle_arrays(words)("text").alias("found"))
-    )
+    sets = _sets_of(likely.select(F.col("a").alias("node")).union(likely.select("b")), docs, words)
     shared = F.size(F.array_intersect("found_a", "found_b"))
     return stored(
         likely.join(sets.toDF("a", "found_a"), "a")
@@ -143,29 +154,43 @@ def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int,
     )
 
 
-def _blocks_apart(keys: pd.DataFrame, similarity: int) -> pd.DataFrame:
-    """Pairs of different groups in two blocks of a band that may be similar enough."""
-    first, second = keys["first"].iloc[0], keys["second"].iloc[0]
-    left, right = keys[keys["block"] == first], keys[keys["block"] == second]
-    a, b = ({c: side[c].to_numpy() for c in ("node", "component", "n_shingles")} for side in (left, right))
-    packed_a, packed_b = _unpacked(left["minima"]), _unpacked(right["minima"])
-    found = []
-    for at in range(0, len(left), 64):
+def _members_in_question(keys: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """Members of two blocks of a band that may be similar enough to one of another group."""
+    packed = _unpacked(keys["minima"])
+    component, sizes = keys["component"].to_numpy(), keys["n_shingles"].to_numpy()
+    asked = np.zeros(len(keys), bool)
+    for at in range(0, len(keys), 64):
         part = slice(at, at + 64)
-        x = {c: values[part, None] for c, values in a.items()}
-        near = x["component"] != b["component"]
-        near &= 100 * np.minimum(x["n_shingles"], b["n_shingles"]) >= similarity * np.maximum(x["n_shingles"], b["n_shingles"])
-        if first == second:
-            near &= x["node"] < b["node"]
+        near = component[part, None] != component
+        near &= 100 * np.minimum(sizes[part, None], sizes) >= similarity * np.maximum(sizes[part, None], sizes)
         i, j = np.nonzero(near)
-        likely = estimated_similarity(packed_a[part][i], packed_b[j]) >= similarity / 100 - MARGIN
-        found.append((a["node"][part][i[likely]], b["node"][j[likely]]))
-    ends = [np.concatenate(side) for side in zip(*found)] if found else [np.zeros(0, np.int64)] * 2
-    return pd.DataFrame({"a": np.minimum(*ends), "b": np.maximum(*ends)})
-
-
-def _remaining_pairs(crowded: DataFrame, components: DataFrame, nodes: DataFrame, similarity: int) -> DataFrame:
-    """Candidates between groups that share a band but are not connected yet."""
+        likely = estimated_similarity(packed[part][i], packed[j]) >= similarity / 100 - MARGIN
+        asked[j[likely]] = True
+    return keys.loc[asked, ["band", "first", "second", "node", "component"]]
+
+
+def _joining_links(keys: pd.DataFrame, similarity: int) -> pd.DataFrame:
+    """Links between members of different groups, confirmed on full sets, until no link joins two groups."""
+    nodes, groups = keys["node"].to_numpy(), keys["component"].to_numpy().copy()
+    sizes = keys["found"].map(len).to_numpy()
+    marks = np.unique(np.concatenate(keys["found"].to_list()), return_inverse=True)[1]
+    begins, own = np.cumsum(sizes) - sizes, np.zeros(marks.max() + 1, np.int32)
+    links = []
+    for i, (begin, size) in enumerate(zip(begins, sizes)):
+        own[marks[begin : begin + size]] = 1
+        shared = np.add.reduceat(own[marks[begin:]], begins[i:] - begin)
+        own[marks[begin : begin + size]] = 0
+        for j in np.flatnonzero(100 * shared >= similarity * (size + sizes[i:] - shared)) + i:
+            if groups[i] != groups[j]:
+                links.append((min(nodes[i], nodes[j]), max(nodes[i], nodes[j])))
+                groups[groups == groups[j]] = groups[i]
+    return pd.DataFrame(links, columns=["a", "b"], dtype=np.int64)
+
+
+def _remaining_links(
+    crowded: DataFrame, components: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: int
+) -> DataFrame:
+    """Links that join groups which share a band but are not connected yet."""
     members = stored(
         crowded.where("members > 2")  # of two, one is the centre
         .join(components, "node", "left").select(
@@ -176,19 +201,29 @@ def _remaining_pairs(crowded: DataFrame, components: DataFrame, nodes: DataFrame
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("node"), blocks).cast("int")
     other = F.explode(F.sequence(F.lit(0), blocks - 1))
+    place = ["band", "first", "second"]
     dealt = (
         members.join(split.where("low < high").select("band"), "band")
         .join(nodes.select("node", "n_shingles", "minima"), "node")
         .select("band", "node", "component", "n_shingles", "minima", own.alias("block"), other.alias("other"))
         .withColumns({"first": F.least("block", "other"), "second": F.greatest("block", "other")})
     )
-    return (
-        dealt.groupBy("band", "first", "second")
-        .applyInPandas(lambda keys: _blocks_apart(keys, similarity), "a bigint, b bigint")
+    asked = stored(
+        dealt.groupBy(*place).applyInPandas(
+            lambda keys: _members_in_question(keys, similarity),
+            "band bigint, first int, second int, node bigint, component bigint",
+        )
+    )
+    sets = _sets_of(asked.select("node"), docs, words)
+    return stored(
+        asked.join(sets, asked["node"] == sets["id"])
+        .groupBy(*place)
+        .applyInPandas(lambda keys: _joining_links(keys, similarity), "a bigint, b bigint")
         .distinct()
     )
 
 
+@tidy
 def near_duplicates(
     docs: DataFrame,
     id_column: str = "doc_id",
@@ -236,10 +271,9 @@ def near_duplicates(
     )
     links = _confirmed(pairs, nodes, plain, shingle_words, similarity)
     components = stored(connected_components(links))
-    rest = stored(_remaining_pairs(crowded, components, nodes, similarity))
+    rest = _remaining_links(crowded, components, nodes, plain, shingle_words, similarity)
     if not rest.isEmpty():
-        links = links.union(_confirmed(rest, nodes, plain, shingle_words, similarity))
-        components = stored(connected_components(links))
+        components = stored(connected_components(links.union(rest)))
     groups = stored(
         nodes.select("set_key", "node").join(components, "node", "left").select(
             "set_key", F.coalesce("component", "node").alias("component_id")

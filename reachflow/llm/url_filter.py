@@ -9,6 +9,7 @@ row and needs no join.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -18,8 +19,8 @@ from reachflow.llm.scratch import stored
 
 #: With 8 bits and 5 tests a key, a filter takes 2 of 100 other keys for its own.
 BITS_PER_KEY, TESTS = 8, 5
-#: Keys of one filter at most: its 32 MB go to every executor.
-MAX_KEYS = 2**25
+#: Keys of one filter at most, which makes 4 MB.  More keys are split by hash over several filters.
+MAX_KEYS = 2**22
 
 ACTIONS = ("allow", "block")
 
@@ -45,9 +46,7 @@ class BloomFilter:
 
 
 def _bloom_filter(keys: DataFrame, count: int, level: int) -> BloomFilter:
-    if count > MAX_KEYS:
-        raise ValueError(f"{count} keys exceed the {MAX_KEYS} that one filter may hold; split the list")
-    unfilled = BloomFilter(level, count * BITS_PER_KEY // 8, F.lit(b""))
+    unfilled = BloomFilter(level, -(-count * BITS_PER_KEY // 8), F.lit(b""))
     marked = keys.select(F.explode(F.array(*unfilled.places(F.col("key")))).alias("place")).selectExpr(
         "shiftright(place, 3) at", "shiftleft(1, int(place % 8)) value"
     )
@@ -55,21 +54,47 @@ def _bloom_filter(keys: DataFrame, count: int, level: int) -> BloomFilter:
     values = marked.unionByName(empty).groupBy("at").agg(F.bit_or("value").alias("value"))
     ordered = F.sort_array(F.collect_list(F.struct("at", "value")))
     digits = F.transform(ordered, lambda x: F.lpad(F.hex(x["value"]), 2, "0"))
-    row = values.agg(F.unhex(F.array_join(digits, "")).alias("bits")).first()
-    return BloomFilter(level, unfilled.size, F.lit(bytes(row["bits"])))
+    chunks = values.groupBy(F.shiftright("at", 12).alias("chunk")).agg(F.unhex(F.array_join(digits, "")).alias("bits"))
+    return BloomFilter(level, unfilled.size, F.lit(b"".join(bytes(row["bits"]) for row in chunks.orderBy("chunk").collect())))
+
+
+def _share(key: Column, shares: int) -> Column:
+    """Which of several filters a key belongs to."""
+    return F.pmod(F.xxhash64(key, F.lit(-1)), F.lit(shares))
+
+
+def rows_that_may_match(rows: DataFrame, column: str, keys: DataFrame) -> DataFrame:
+    """Rows whose ``column`` is one of ``keys`` (column ``key``), and few others.
+
+    For use before a join, so that it moves few rows in vain.  The rows are
+    read once for each ``MAX_KEYS`` keys.
+    """
+    shares = max(1, -(-keys.count() // MAX_KEYS))
+    found = []
+    for number in range(shares):
+        part = keys.where(_share(F.col("key"), shares) == number)
+        held = _bloom_filter(part, max(1, part.count()), 0).may_hold(F.col(column))
+        found.append(rows.where((_share(F.col(column), shares) == number) & held))
+    return functools.reduce(DataFrame.union, found)
 
 
 @dataclass(frozen=True)
 class FilterCascade:
-    """Exact membership for every key that the cascade was built with."""
+    """Exact membership for every key that the cascade was built with.
+
+    Holds the filters of each share of the keys.
+    """
 
-    filters: tuple[BloomFilter, ...]
+    shares: tuple[tuple[BloomFilter, ...], ...]
 
     def holds(self, key: Column) -> Column:
-        found = F.lit(len(self.filters) % 2 == 1)
-        for level in reversed(range(len(self.filters))):
-            found = F.when(self.filters[level].may_hold(key), found).otherwise(F.lit(level % 2 == 1))
-        return found & key.isNotNull()
+        held = F.lit(False)
+        for number, filters in enumerate(self.shares):
+            found = F.lit(len(filters) % 2 == 1)
+            for level in reversed(range(len(filters))):
+                found = F.when(filters[level].may_hold(key), found).otherwise(F.lit(level % 2 == 1))
+            held = F.when(_share(key, len(self.shares)) == number, found).otherwise(held) if number else found
+        return held & key.isNotNull()
 
 
 def filter_cascade(keys: DataFrame, listed: DataFrame) -> FilterCascade:
@@ -79,13 +104,20 @@ def filter_cascade(keys: DataFrame, listed: DataFrame) -> FilterCascade:
     """
     both = keys.select("key", F.lit(False).alias("listed")).unionByName(listed.select("key", F.lit(True).alias("listed")))
     known = stored(both.where("key is not null").groupBy("key").agg(F.max("listed").alias("listed")))
-    inside, outside = known.where("listed").select("key"), known.where("not listed").select("key")
-    filters: list[BloomFilter] = []
-    while count := inside.count():
-        filters.append(_bloom_filter(inside, count, len(filters)))
-        # What the new filter mistakes is what the next one must hold.
-        inside, outside = stored(outside.where(filters[-1].may_hold(F.col("key")))), inside
-    return FilterCascade(tuple(filters))
+    count, total = known.agg(F.count_if("listed"), F.count("*")).first()
+    # The first filter holds the listed keys, the second about one in 50 others.
+    shares = max(1, -(-max(count, total // 50) // MAX_KEYS))
+    cascades = []
+    for number in range(shares):
+        part = known.where(_share(F.col("key"), shares) == number)
+        inside, outside = part.where("listed").select("key"), part.where("not listed").select("key")
+        filters: list[BloomFilter] = []
+        while count := inside.count():
+            filters.append(_bloom_filter(inside, count, len(filters)))
+            # What the new filter mistakes is what the next one must hold.
+            inside, outside = stored(outside.where(filters[-1].may_hold(F.col("key")))), inside
+        cascades.append(tuple(filters))
+    return FilterCascade(tuple(cascades))
 
 
 def with_host_and_path(pages: DataFrame, url_column: str = "url") -> DataFrame:

@@ -35,7 +35,13 @@ def plain_words(text):
     return re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda x: x[0].lower(), text or ""))
 
 
-def test_near_duplicates_match_all_pairs(docs):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK, 5])
+def test_near_duplicates_match_all_pairs(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(near_duplicates, "BLOCK", block)
+    # A group in which each text differs from the next by a word, so that its ends are no copies of each other.
+    words = [f"v{i}" for i in range(80)]
+    chain = [(1000 + i, " ".join([f"u{k}" for k in range(i)] + words[i:]), None, None) for i in range(40)]
+    docs = docs.union(spark.createDataFrame(chain, SCHEMA))
     sets = {}
     for row in docs.where("doc_id is not null").collect():
         words = plain_words(row.text)

@@ -29,13 +29,24 @@ def test_longest_rule_or_block_list_decides(spark):
     assert {r.verdict for r in empty.collect()} == {"allow"}
 
 
-def test_cascade_is_exact_for_all_its_keys(spark):
+@pytest.mark.parametrize("most, shares", [(2**22, 1), (300, 3)])
+def test_cascade_is_exact_for_all_its_keys(spark, monkeypatch, most, shares):
+    monkeypatch.setattr(url_filter, "MAX_KEYS", most)
     keys = spark.range(5000).selectExpr("string(id) key")
     cascade = url_filter.filter_cascade(keys, keys.where("key % 7 = 0"))
-    assert len(cascade.filters) > 1
+    assert len(cascade.shares) == shares and all(len(filters) > 1 for filters in cascade.shares)
     assert keys.where(cascade.holds(keys["key"]) != (keys["key"] % 7 == 0)).count() == 0
 
 
+def test_rows_before_a_join_are_all_that_match_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(url_filter, "MAX_KEYS", 40)
+    rows = spark.range(5000).withColumnRenamed("id", "place")
+    keys = spark.range(0, 5000, 50).withColumnRenamed("id", "key")
+    found = {r.place for r in url_filter.rows_that_may_match(rows, "place", keys).collect()}
+    assert found >= set(range(0, 5000, 50)) and len(found) < 400
+    assert url_filter.rows_that_may_match(rows, "place", keys.limit(0)).count() == 0
+
+
 def test_archives_return_every_payload(spark):
     long = "é\r\n\r\nWARC/1.1\r\n" * 200
     texts = ["", None, "short", "short", long, long, long, "x" * 3_000_000]
