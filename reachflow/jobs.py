@@ -16,11 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reachflow import schemas
-from reachflow.functions.dates import as_date, date_range
+from reachflow.functions.dates import as_date, date_range, midnight
 from reachflow.operators import alerts as AL
 from reachflow.operators import audience as A
 from reachflow.operators import batching as BT
+from reachflow.operators import contact_audit as CA
 from reachflow.operators import delivery as DL
+from reachflow.operators import outcomes as OC
 from reachflow.operators import reconcile as RC
 from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
@@ -35,6 +37,7 @@ from reachflow.sources.tables import read_activity, read_source, scan_sources as
 RUN_DATE = dt.date(2026, 10, 28)
 BACKFILL_FROM = dt.date(2026, 9, 1)
 BACKFILL_TO = dt.date(2026, 10, 31)
+OUTCOMES_UNTIL = dt.date(2026, 11, 1)
 MODEL = "v1"
 THRESHOLD = 0.3
 CAMPAIGN = "reactivation_sms"
@@ -159,6 +162,19 @@ def write_snapshot(
     return SN.read_snapshot(spark, store, campaign_id, run_date)
 
 
+def audience_exclusions(
+    spark: SparkSession, source_dir: str, run_date=RUN_DATE, report: str | None = None
+) -> DataFrame:
+    """Why each renter is not in the day's audience.
+
+    Stores how many renters each rule stopped in the new folder ``report``.
+    """
+    rows = materialize(PA.audience_exclusions(*audience_tables(spark, source_dir), run_date))
+    counts = rows.groupBy("stopped_at").agg(F.count("*").alias("renters"))
+    counts.write.parquet(report or new_store(spark, "audience-exclusions"))
+    return rows
+
+
 def audience_size(spark: SparkSession, source_dir: str, first=BACKFILL_FROM, last=BACKFILL_TO) -> DataFrame:
     return PA.audience_size(spark, audience_backfill(spark, source_dir, first, last), first, last)
 
@@ -302,6 +318,17 @@ def holdout_lift(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share=
     return BT.holdout_lift(split, _t(spark, source_dir, "renter_activity"), run_date, days)
 
 
+def score_calibration(spark: SparkSession, source_dir: str, cutoff=OUTCOMES_UNTIL) -> DataFrame:
+    """Predicted against actual conversions, of scores whose outcome is known at midnight of ``cutoff``."""
+    scores, activity = _t(spark, source_dir, "renter_send_scores"), _t(spark, source_dir, "renter_activity")
+    return OC.score_calibration(scores, activity, midnight(cutoff))
+
+
+def suggested_thresholds(spark: SparkSession, source_dir: str, share=0.05, cutoff=OUTCOMES_UNTIL) -> DataFrame:
+    """Per model, the lowest score from which at least ``share`` of the renters convert."""
+    return OC.suggested_thresholds(score_calibration(spark, source_dir, cutoff), share)
+
+
 # -- run history ------------------------------------------------------------
 
 
@@ -450,6 +477,19 @@ def reconcile_flags(spark: SparkSession, source_dir: str, threshold=0.01) -> Dat
     return RC.reconcile_flags(_reconciled(spark, source_dir), threshold)
 
 
+def conversion_attribution(spark: SparkSession, source_dir: str, days=7) -> DataFrame:
+    """Applications and leases that each campaign's messages brought in within ``days``."""
+    return OC.conversion_attribution(
+        _t(spark, source_dir, "provider_deliveries"), _t(spark, source_dir, "renter_activity"), days
+    )
+
+
+def contact_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Messages that went to renters who had not agreed to them."""
+    names = ("provider_deliveries", "campaign_config", "renter_profiles", "suppression_list")
+    return CA.contact_audit(*(_t(spark, source_dir, name) for name in names))
+
+
 def cross_run_double_sends(spark: SparkSession, source_dir: str) -> DataFrame:
     return RC.cross_run_double_sends(_t(spark, source_dir, "provider_deliveries"))
 

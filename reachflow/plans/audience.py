@@ -75,6 +75,42 @@ def scored_audience(
     )
 
 
+#: Eligibility rules in the order in which they are applied.
+RULES = ("status", "consent", "phone", "login", "dnd", "searches", "suppressed")
+
+
+def audience_exclusions(
+    activity: DataFrame,
+    profiles: DataFrame,
+    suppressions: DataFrame,
+    run_date: dt.date | str,
+    min_searches: int = A.MIN_SEARCHES,
+) -> DataFrame:
+    """For every renter with a profile, the first rule that kept them out; NULL for the audience itself.
+
+    A profile row passes so many of the first five rules before one stops it;
+    the renter counts with the row that gets furthest.  The renters without a
+    rule are those of :func:`build_audience`.
+    """
+    rules = [A.status_is(), A.has_consent(), A.is_contactable(), A.is_inactive(run_date), A.not_on_dnd(run_date)]
+    passed = F.lit(len(rules))
+    for place, rule in reversed(list(enumerate(rules))):
+        passed = F.when(F.coalesce(rule, F.lit(False)), passed).otherwise(place)
+    furthest = profiles.where("renter_id is not null").groupBy("renter_id").agg(F.max(passed).alias("passed"))
+    searching = A.activity_counts(activity, run_date, min_searches).select("renter_id", F.lit(True).alias("searching"))
+    suppressed = A.suppressed_ids(suppressions).withColumn("suppressed", F.lit(True))
+    stopped = (
+        F.when(F.col("passed") < len(rules), F.get(F.array(*map(F.lit, RULES)), F.col("passed")))
+        .when(F.col("searching").isNull(), "searches")
+        .when(F.col("suppressed"), "suppressed")
+    )
+    return (
+        furthest.join(searching, "renter_id", "left")
+        .join(suppressed, "renter_id", "left")
+        .select("renter_id", stopped.alias("stopped_at"))
+    )
+
+
 # -- many run dates in one job ---------------------------------------------
 
 
