@@ -27,6 +27,7 @@ from reachflow.operators import reconcile as RC
 from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
 from reachflow.plans import audience as PA
+from reachflow.plans import conversion_model as CM
 from reachflow.session import materialize, new_store, path_exists, use_utc
 from reachflow.sources import ingest as IG
 from reachflow.sources import ledger as LG
@@ -37,6 +38,7 @@ from reachflow.sources.tables import read_activity, read_source, scan_sources as
 RUN_DATE = dt.date(2026, 10, 28)
 BACKFILL_FROM = dt.date(2026, 9, 1)
 BACKFILL_TO = dt.date(2026, 10, 31)
+SCORING_DATE = dt.date(2026, 10, 25)
 OUTCOMES_UNTIL = dt.date(2026, 11, 1)
 MODEL = "v1"
 THRESHOLD = 0.3
@@ -318,6 +320,16 @@ def holdout_lift(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share=
     return BT.holdout_lift(split, _t(spark, source_dir, "renter_activity"), run_date, days)
 
 
+def conversion_scores(
+    spark: SparkSession, source_dir: str, run_date=SCORING_DATE, model_version="v4", store: str | None = None
+) -> DataFrame:
+    """Each renter's probability to start an application within a week, from a model learned on earlier weeks."""
+    activity, profiles, _ = audience_tables(spark, source_dir)
+    return CM.conversion_scores(
+        spark, activity, profiles, run_date, model_version, store or new_store(spark, "conversion-model")
+    )
+
+
 def score_calibration(spark: SparkSession, source_dir: str, cutoff=OUTCOMES_UNTIL) -> DataFrame:
     """Predicted against actual conversions, of scores whose outcome is known at midnight of ``cutoff``."""
     scores, activity = _t(spark, source_dir, "renter_send_scores"), _t(spark, source_dir, "renter_activity")
