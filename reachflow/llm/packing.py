@@ -10,8 +10,10 @@ steps as the capacity has bits.
 from __future__ import annotations
 
 import array
+import functools
 import itertools
 import os
+import re
 
 import pandas as pd
 import pyarrow as pa
@@ -27,6 +29,8 @@ SEQUENCE_TOKENS = 1024
 GROUP_PIECES = 200_000
 #: Words that a worker remembers the tokens of; its table starts anew beyond that.
 REMEMBERED = 200_000
+#: A split pattern that looks ahead runs out of stack on very long white space.
+LONG_SPACE = re.compile(r"\s{1000}")
 
 SPLIT = (
     r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -58,11 +62,26 @@ class TokenBytes(dict):
         }
         encoding = tiktoken.Encoding("text", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
         self.encode = lambda text: encoding.encode(text, allowed_special="all")
+        self.file = tokenizer_file
+
+    @functools.cached_property
+    def library(self):
+        """The same tokenizer, slower, but for white space of any length."""
+        from tokenizers import Tokenizer
+
+        tokenizer = Tokenizer.from_file(self.file)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= REMEMBERED:
             self.clear()
-        value = array.array("I", self.encode(word)).tobytes()
+        if len(word) >= 1000 and LONG_SPACE.search(word):
+            ids = self.library.encode(word, add_special_tokens=False).ids
+        else:
+            ids = self.encode(word)
+        value = array.array("I", ids).tobytes()
         if len(word) < 100:
             self[word] = value
         return value
@@ -71,13 +90,17 @@ class TokenBytes(dict):
         words = text.split(" ")
         if len(words) == 1:
             return self[text]
-        starts = [words[0]]
+        starts, longer = [words[0]], []
         for word in words[1:]:
             # A space before white space, or at the end, belongs to what precedes it.
             if word and not word[0].isspace():
                 starts.append(" " + word)
+            elif longer and longer[-1][0] == len(starts):
+                longer[-1].append(word)
             else:
-                starts[-1] += " " + word
+                longer.append([len(starts), starts[-1], word])
+        for place, *parts in longer:
+            starts[place - 1] = " ".join(parts)
         return b"".join(map(self.__getitem__, starts))
 
 

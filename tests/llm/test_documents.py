@@ -4,6 +4,7 @@ import math
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -110,6 +111,17 @@ def test_packing_keeps_every_token_without_gaps(docs):
         assert rows.offset.tolist() == [0, *rows.length.cumsum()[:-1]] and rows.length.sum() <= 1024
 
 
+@pytest.mark.parametrize("space", ["\n", "\t", " ", " \n", "\u00a0", "\r\n  "])
+def test_very_long_white_space_is_encoded_as_the_library_does(space):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    tokens, tokenizer = packing.TokenBytes(path), Tokenizer.from_file(path)
+    for count in (900, 1_000_000 // len(space)):
+        text = f"a  b{space * count}c d {space * 3}"
+        started = time.monotonic()
+        assert tokens.of(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        assert time.monotonic() - started < 30
+
+
 def test_best_fit_takes_the_tightest_sequence():
     assert packing.best_fit([7, 6, 3, 3, 1], 10) == ([0, 1, 0, 1, 1], [0, 0, 7, 6, 9])
 
