@@ -315,9 +315,10 @@ def holdout_split(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share
 
 
 def holdout_lift(spark: SparkSession, source_dir: str, run_date=RUN_DATE, share=0.1, days=7) -> DataFrame:
-    """Application starts within ``days`` of the run, messaged against held out."""
-    split = holdout_split(spark, source_dir, run_date, share)
-    return BT.holdout_lift(split, _t(spark, source_dir, "renter_activity"), run_date, days)
+    """Application starts within ``days`` of the run, messaged against held out, in each campaign's own audience."""
+    split = segment_targeting(spark, source_dir, run_date).withColumn("holdout", BT.holdout_flag(share))
+    deliveries, activity = _t(spark, source_dir, "provider_deliveries"), _t(spark, source_dir, "renter_activity")
+    return BT.holdout_lift(split, deliveries, activity, run_date, days)
 
 
 def conversion_scores(
@@ -395,6 +396,13 @@ def skip_spikes(spark: SparkSession, source_dir: str, window_days=14, factor=2.0
     return AL.skip_spikes(_t(spark, source_dir, "run_report"), window_days, factor)
 
 
+def audience_shift(spark: SparkSession, source_dir: str, notices: str | None = None) -> DataFrame:
+    """Drift of each campaign's audience size; stores a notification per shift in the new folder ``notices``."""
+    rows = materialize(R.audience_shift(_t(spark, source_dir, "run_report")))
+    R.shift_messages(rows).write.parquet(notices or new_store(spark, "shift-notices"))
+    return rows
+
+
 def append_report(spark: SparkSession, source_dir: str, store: str | None = None) -> DataFrame:
     """Append the report table's rows as run results to a report store."""
     store = store or new_store(spark, "report")
@@ -463,6 +471,17 @@ def sustained_threshold(spark: SparkSession, source_dir: str, min_readings=3) ->
     return AL.sustained_threshold(gauges, _t(spark, source_dir, "alert_rules"), min_readings)
 
 
+def alert_incidents(spark: SparkSession, source_dir: str, notices: str | None = None) -> DataFrame:
+    """Provider and host alerts merged into incidents; stores a notification per incident in the new folder ``notices``."""
+    rows = materialize(
+        AL.alert_incidents(
+            rolling_error_rates(spark, source_dir), sustained_threshold(spark, source_dir), _t(spark, source_dir, "alert_rules")
+        )
+    )
+    AL.incident_messages(rows).write.parquet(notices or new_store(spark, "incident-notices"))
+    return rows
+
+
 # -- ledger -----------------------------------------------------------------
 
 

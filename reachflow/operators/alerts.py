@@ -218,6 +218,50 @@ def sustained_threshold(gauges: DataFrame, rules: DataFrame, min_readings: int =
     )
 
 
+def alert_incidents(provider_alerts: DataFrame, host_alerts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Alert windows of one source and rule that overlap or touch, merged into incidents.
+
+    Takes the rows of :func:`rolling_error_rates` and :func:`sustained_threshold`.
+    ``peak`` is the worst value of an incident: the lowest where the rule
+    fires below its limit, else the highest.  A source has at most one window
+    per rule and minute, so its windows are few.
+    """
+    windows = ["rule_id", "window_start", "window_end", "severity"]
+    alerts = provider_alerts.select(
+        F.col("campaign_id").alias("source"), *windows, F.col("error_share").alias("low"), F.col("error_share").alias("high")
+    ).unionByName(
+        host_alerts.select(
+            F.col("host").alias("source"), *windows, F.col("min_reading").alias("low"), F.col("max_reading").alias("high")
+        )
+    )
+    order = Window.partitionBy("source", "rule_id").orderBy("window_start", "window_end")
+    earlier_end = F.max("window_end").over(order.rowsBetween(Window.unboundedPreceding, -1))
+    starts = F.coalesce(F.col("window_start") > earlier_end, F.lit(True)).cast("int")
+    numbered = alerts.withColumn("starts", starts).withColumn("incident", F.sum("starts").over(order))
+    merged = numbered.groupBy("source", "rule_id", "incident").agg(
+        F.min("window_start").alias("started_at"),
+        F.max("window_end").alias("ended_at"),
+        F.count("*").alias("windows"),
+        F.min("low").alias("low"),
+        F.max("high").alias("high"),
+        F.max("severity").alias("severity"),
+    )
+    return merged.join(rules.select("rule_id", "comparison"), "rule_id", "left").select(
+        "source", "rule_id", "started_at", "ended_at", "windows",
+        F.when(F.col("comparison").isin("<", "<="), F.col("low")).otherwise(F.col("high")).alias("peak"), "severity",
+    )
+
+
+def incident_messages(incidents: DataFrame) -> DataFrame:
+    """One notification row per incident."""
+    text = F.format_string(
+        "%s: %s on %s from %s to %s, at worst %.4g",
+        F.col("severity"), F.col("rule_id"), F.col("source"), F.col("started_at").cast("string"),
+        F.col("ended_at").cast("string"), F.col("peak"),
+    )
+    return incidents.select("source", "rule_id", "started_at", F.lit("incident").alias("kind"), text.alias("message"))
+
+
 ROLLING_SCHEMA = (
     "campaign_id string, rule_id string, window_start timestamp, window_end timestamp, "
     "responses bigint, errors bigint, error_share double, severity string"

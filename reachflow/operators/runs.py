@@ -9,7 +9,9 @@ run over days, so a partition holds at most one row per run.
 from __future__ import annotations
 
 import datetime as dt
+import statistics
 
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -289,6 +291,61 @@ def plan_messages(plan: DataFrame, run_date) -> DataFrame:
     )
 
 
+LEVEL_SIZES = 14
+#: Change per run that counts as noise, the most that one run counts, and the sum at which a drift is reported.
+DRIFT_SLACK, DRIFT_CAP, DRIFT_LIMIT = 0.1, 0.5, 1.0
+
+
+def _drift(sizes: pd.DataFrame) -> pd.DataFrame:
+    """Cumulative sums of one campaign's changes against its level, started afresh after each shift."""
+    sizes = sizes.sort_values("run_date")
+    counts, rows = sizes["audience_count"].tolist(), []
+    start, rise, fall = 0, 0.0, 0.0
+    for place, count in enumerate(counts):
+        if place < start + LEVEL_SIZES:
+            rows.append((None, None, None, None))
+            continue
+        level = statistics.median(counts[start : start + LEVEL_SIZES])
+        change = min(max(count / level - 1, -DRIFT_CAP), DRIFT_CAP)
+        rise, fall = max(0.0, rise + change - DRIFT_SLACK), max(0.0, fall - change - DRIFT_SLACK)
+        # A sum that reaches the limit by rounding only is no shift.
+        shift = next((name for name, total in (("up", rise), ("down", fall)) if total > DRIFT_LIMIT + 1e-9), None)
+        rows.append((float(level), rise, fall, shift))
+        if shift:
+            start, rise, fall = place + 1, 0.0, 0.0
+    drift = pd.DataFrame(rows, columns=["level", "rise", "fall", "shift"], index=sizes.index, dtype=object)
+    return pd.concat([sizes, drift], axis=1)
+
+
+def audience_shift(report: DataFrame) -> DataFrame:
+    """Slow drifts of each campaign's audience size, which a limit on single days misses.
+
+    The median of 14 successful runs sets a level.  From then on changes
+    beyond a tenth add up in either direction; where they reach a whole level
+    the audience has shifted ``up`` or ``down``, and the next 14 runs set a new
+    level.  A campaign has one size per day, so its history fits one task.
+    """
+    sizes = (
+        _successful(report).where("audience_count > 0")
+        .groupBy("campaign_id", "run_date").agg(F.max("audience_count").alias("audience_count"))
+    )
+    return sizes.groupBy("campaign_id").applyInPandas(
+        _drift,
+        "campaign_id string, run_date date, audience_count bigint, level double, rise double, fall double, shift string",
+    )
+
+
+def shift_messages(shifts: DataFrame) -> DataFrame:
+    """One notification row per shift."""
+    text = F.format_string(
+        "Audience of %s has shifted %s from about %.0f to %d by %s",
+        F.col("campaign_id"), F.col("shift"), F.col("level"), F.col("audience_count"), F.col("run_date").cast("string"),
+    )
+    return shifts.where("shift is not null").select(
+        "campaign_id", "run_date", F.lit("audience_shift").alias("kind"), text.alias("message")
+    )
+
+
 def breaker_messages(streaks: DataFrame) -> DataFrame:
     """``breaker_open`` notification rows for runs whose failure streak tripped."""
     return streaks.where(F.col("trip_batch_id").isNotNull()).select(

@@ -36,6 +36,13 @@ def build_audience(
     Every join is on ``renter_id``, so the exchanges line up.
     """
     counts = A.activity_counts(activity, run_date, min_searches)
+    return audience_from_counts(counts, profiles, suppressions, run_date)
+
+
+def audience_from_counts(
+    counts: DataFrame, profiles: DataFrame, suppressions: DataFrame, run_date: dt.date | str
+) -> DataFrame:
+    """The flagship audience from renters with enough searches (renter_id, search_count)."""
     latest = A.latest_profile(profiles, run_date, ["renter_id", "email", "phone", "last_login"])
     joined = A.join_activity(latest, counts)
     kept = A.exclude_suppressed(joined, suppressions)

@@ -76,23 +76,24 @@ def test_exact_quantiles_with_crowded_values_and_an_outlier(spark):
         assert np.isclose(got, np.percentile(vals, q * 100), rtol=1e-12, atol=0)
 
 
-def test_holdout_lift_against_brute_force(spark, sf01):
+def test_holdout_lift_compares_messaged_with_held_out_members(spark):
     import datetime as dt
 
-    import pandas as pd
-
-    from reachflow import jobs
-
-    d = dt.date(2026, 10, 20)
-    split = jobs.holdout_split(spark, sf01, d, 0.3).toPandas()
-    act = pd.read_parquet(f"{sf01}/renter_activity.parquet")
-    ts = pd.to_datetime(act["event_timestamp"], utc=True)
-    lo, hi = pd.Timestamp("2026-10-20", tz="UTC"), pd.Timestamp("2026-10-27", tz="UTC")
-    conv = set(act[(act["event_type"] == "application_start") & (ts >= lo) & (ts < hi)]["renter_id"].dropna())
-    got = {r.campaign_id: r for r in jobs.holdout_lift(spark, sf01, d, 0.3).collect()}
-    for c, g in split.groupby("campaign_id"):
-        sent, held = g[~g["holdout"]], g[g["holdout"]]
-        r = got[c]
-        assert (r.members_messaged, r.members_held_out) == (len(sent), len(held))
-        assert r.converted_messaged == sent["renter_id"].isin(conv).sum()
-        assert r.converted_held_out == held["renter_id"].isin(conv).sum()
+    from reachflow import schemas
+    from reachflow.operators.batching import holdout_lift
+    from tests.rows import activity, ts
+
+    members = [("a", f"r{i}", i >= 4) for i in range(8)] + [("b", "r0", False), ("b", "r4", True)]
+    split = spark.createDataFrame(members, "campaign_id string, renter_id string, holdout boolean")
+    day, at = dt.date(2026, 10, 20), ts("2026-10-20 09:00:00")
+    # r3 was never messaged, r7 was although held out, and campaign b sent nothing that day.
+    sent = [("a", r, day) for r in ("r0", "r0", "r1", "r2", "r7")] + [("b", "r0", dt.date(2026, 10, 19))]
+    deliveries = spark.createDataFrame([("m", c, d, r, None, at) for c, r, d in sent], schemas.PROVIDER_DELIVERIES)
+    done = activity(spark, [
+        ("r0", "application_start", "2026-10-20 00:00:00"), ("r0", "application_start", "2026-10-21 00:00:00"),
+        ("r1", "application_start", "2026-10-27 00:00:00"), ("r3", "application_start", "2026-10-21 00:00:00"),
+        ("r4", "application_start", "2026-10-21 00:00:00"), ("r7", "application_start", "2026-10-21 00:00:00"),
+    ])
+    found = {r.campaign_id: tuple(r)[1:] for r in holdout_lift(split, deliveries, done, day).collect()}
+    assert found == {"a": (3, 1, 3, 1, 1 / 3, 1 / 3, 0.0), "b": (0, 0, 1, 1, None, 1.0, None)}
+
