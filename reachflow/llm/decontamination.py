@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
+from reachflow.llm.scratch import stored
 from reachflow.session import ship_package
 
 WINDOW_WORDS = 13
@@ -168,8 +169,9 @@ def benchmark_matches(
     All columns of ``docs`` are kept; one that is named ``overlap`` is
     replaced.  NULL or empty texts have no words and are clean.  Items without
     words match nothing; items without an id count towards the words hit but
-    are not listed.  The benchmark is searched in blocks of ``BLOCK_CHARS``
-    characters, so that each fits a task whatever its size.
+    are not listed.  The benchmark is searched in blocks of about ``BLOCK_CHARS``
+    characters, one pass over the documents for each, so that tasks and driver
+    hold one block at a time.
     """
     ship_package(docs.sparkSession)
     items = benchmark.select(F.col("item_id"), F.col("text").cast("binary"))
@@ -178,14 +180,17 @@ def benchmark_matches(
     size = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     blocks = max(1, -(-size // BLOCK_CHARS))
     text = F.col(text_column).cast("binary")
-    searches = []
+    found = docs
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         suffixes = BenchmarkSuffixes([(row[0], row[1] and bytes(row[1])) for row in rows], window_words)
-        searches.append(_searcher(suffixes, id_type)(text))
-    found = docs.withColumn("overlap", F.struct(*(s.alias(f"block_{i}") for i, s in enumerate(searches))))
-    matches = F.concat(*(F.col(f"overlap.block_{i}.matches") for i in range(blocks)))
-    found = found.withColumn("overlap", F.struct(F.col("overlap.block_0.n_words"), matches.alias("matches")))
+        search = _searcher(suffixes, id_type)(text)
+        earlier = [F.col("overlap.matches").alias("earlier")] if block else []
+        found = found.withColumn("overlap", F.struct(search.alias("block"), *earlier))
+        matches = F.concat("overlap.block.matches", *(["overlap.earlier"] if block else []))
+        found = found.withColumn("overlap", F.struct(F.col("overlap.block.n_words"), matches.alias("matches")))
+        if block + 1 < blocks:  # so that no task holds two blocks
+            found = stored(found)
     ids = F.array_compact(F.array_distinct(F.transform("overlap.matches", lambda m: m["item_id"].cast("string"))))
     n_words, n_hit = F.col("overlap.n_words"), _words_hit(F.col("overlap.matches"))
     return found.withColumn(

@@ -155,10 +155,10 @@ def scan_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
     ship_package(files.sparkSession)
     text = F.col("text").cast("binary")
     directory = F.regexp_extract("path", r"^(.*)/[^/]*$", 1)
-    kept = [c for c in files.columns if c not in ("text", "license", "cosine", "license_from", "own", "directory")]
-    scanned = stored(
-        files.select(*kept, _own_licence(notices)(text, F.col("path").rlike(_LICENCE_FILE)).alias("own")).withColumn("directory", directory)
-    )
+    # Columns of the files travel as one struct, so that their names meet none used here.
+    kept = F.struct(*(F.col(f"`{c}`") for c in files.columns if c not in ("text", "license", "cosine", "license_from")))
+    own = _own_licence(notices)(text, F.col("path").rlike(_LICENCE_FILE))
+    scanned = stored(files.select(kept.alias("file"), "path", own.alias("own"), directory.alias("directory")))
     given = (
         scanned.where(F.col("path").rlike(_LICENCE_FILE) & F.col("own.license").isNotNull())
         .groupBy("directory")
@@ -174,10 +174,10 @@ def scan_licenses(files: DataFrame, notices: tuple[tuple[str, str], ...] = NOTIC
         .groupBy("below")
         .agg(F.max_by(F.struct("inherited", "directory"), F.length("directory")).alias("found"))
     )
-    own = F.col("own.license").isNotNull()
+    noticed = F.col("own.license").isNotNull()
     return scanned.join(nearest, scanned["directory"] == nearest["below"], "left").select(
-        *kept,
+        "file.*",
         F.coalesce("own.license", "found.inherited").alias("license"),
         "own.cosine",
-        F.when(own, "notice").otherwise(F.col("found.directory")).alias("license_from"),
+        F.when(noticed, "notice").otherwise(F.col("found.directory")).alias("license_from"),
     )

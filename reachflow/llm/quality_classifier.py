@@ -8,6 +8,7 @@ over the statistics, which one pass over each text gives.
 
 from __future__ import annotations
 
+import logging
 import math
 import re
 from dataclasses import dataclass
@@ -89,6 +90,12 @@ def _features(text_column: str) -> Column:
     return features.asNondeterministic()(F.col(text_column).cast("binary"))
 
 
+log = logging.getLogger(__name__)
+
+#: Far more than the weights take to converge.
+MAX_ITERATIONS = 1000
+
+
 @dataclass(frozen=True)
 class Rule:
     """A conjunction of tests: (feature, whether it is above, threshold)."""
@@ -152,7 +159,9 @@ def fit_rules(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", tex
         return RuleEnsemble(math.log(good / (count - good)), ())
     flags = rows.select("label", *(rule.holds("x").alias(f"r{i}") for i, rule in enumerate(rules)))
     fires = VectorAssembler(inputCols=flags.columns[1:], outputCol="features").transform(flags).select("label", "features")
-    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=20, tol=1e-4).fit(fires)
+    lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, maxIter=MAX_ITERATIONS, tol=1e-4).fit(fires)
+    if lasso.summary.totalIterations >= MAX_ITERATIONS:
+        log.warning("the rules' weights have not converged after %d iterations", MAX_ITERATIONS)
     weights = zip(rules, lasso.coefficients.toArray().tolist(), strict=True)
     return RuleEnsemble(lasso.intercept, tuple((rule, w) for rule, w in weights if w))
 

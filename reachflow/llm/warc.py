@@ -82,13 +82,16 @@ def _headers(head: bytes) -> dict[str, str]:
 
 
 def inflated(chunks: Iterable[bytes]) -> Iterator[bytes]:
-    """Plain bytes of a gzip stream of one or several members."""
+    """Plain bytes of a gzip stream of one or several members, at most ``CHUNK`` at once."""
     inflater = zlib.decompressobj(31)
     for chunk in chunks:
         while chunk:
-            yield inflater.decompress(chunk)
-            chunk = inflater.unused_data
+            yield inflater.decompress(chunk, CHUNK)
+            chunk = inflater.unconsumed_tail
+            while not chunk and not inflater.eof and (more := inflater.decompress(b"", CHUNK)):
+                yield more
             if inflater.eof:
+                chunk = inflater.unused_data
                 inflater = zlib.decompressobj(31)
 
 

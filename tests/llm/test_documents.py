@@ -126,7 +126,9 @@ def test_best_fit_takes_the_tightest_sequence():
     assert packing.best_fit([7, 6, 3, 3, 1], 10) == ([0, 1, 0, 1, 1], [0, 0, 7, 6, 9])
 
 
-def test_contamination_matches_every_window(spark, docs):
+@pytest.mark.parametrize("block", [decontamination.BLOCK_CHARS, 400])
+def test_contamination_matches_every_window(spark, docs, monkeypatch, block):
+    monkeypatch.setattr(decontamination, "BLOCK_CHARS", block)
     texts = [r.text for r in docs.limit(8).collect()]
     items = [(i, " ".join(text.split()[3:23])) for i, text in enumerate(texts)] + [(8, "one"), (9, None), (None, "b c d"), (3, "?")]
     benchmark = spark.createDataFrame(items, "item_id bigint, text string")
@@ -231,3 +233,9 @@ def test_classifier_learns_rules_that_hold_on_other_texts(spark, docs):
     assert judged.where("quality.predicted = label").count() >= 0.95 * rows.count()
     none = rows.select("doc_id", "quality").limit(0)
     assert fit_rules(docs, none).rules == () and good_documents(docs, none).columns == docs.columns
+
+
+def test_rule_weights_converge(spark, docs, caplog):
+    rows = docs.where("doc_id < 60").select("doc_id", "text", (F.col("doc_id") % 2).alias("quality"))
+    fit_rules(rows, rows.select("doc_id", "quality"))
+    assert "not converged" not in caplog.text

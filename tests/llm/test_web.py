@@ -1,5 +1,6 @@
 """Web and source-file operators on small rows made up for the tests."""
 
+import gzip
 import hashlib
 
 import pytest
@@ -60,6 +61,20 @@ def test_archives_return_every_payload(spark):
     assert warc.archived_pages(pages.limit(0)).count() == 0
 
 
+def test_inflated_pieces_are_bounded():
+    texts = [bytes(60_000_000), b"", b"x" * 70_000, bytes(warc.CHUNK)]
+    packed = b"".join(gzip.compress(text) for text in texts)
+    pieces = list(warc.inflated(packed[at : at + 50_000] for at in range(0, len(packed), 50_000)))
+    assert max(map(len, pieces)) <= warc.CHUNK and b"".join(pieces) == b"".join(texts)
+
+
+def test_names_of_file_columns_meet_none_of_the_scan(spark):
+    names = ["found", "below", "own", "directory", "inherited", "file", "row"]
+    files = spark.createDataFrame([("a/LICENSE", "Released under the MIT License.", *names), ("a/b.c", None, *names)], ["path", "text", *names])
+    rows = licenses.scan_licenses(files).collect()
+    assert [r.license for r in rows] == ["MIT", "MIT"] and all([r[name] for name in names] == names for r in rows)
+
+
 def test_a_cut_archive_fails():
     with pytest.raises(ValueError, match="ends within a record"):
         list(warc.split_records([b"WARC/1.1\r\nContent-Length: 9\r\n\r\nabc"]))
