@@ -28,8 +28,8 @@ URL_RULES = (
     ("net/es/", "block"),
     ("net/fr/", "block"),
 )
-#: Hosts with one of these words are listed as blocked.
-BLOCKED_WORDS = ("spam", "pills", "casino", "porn", "warez")
+#: Hosts with one of these words are blocked unless a list is given.
+BLOCKED_WORDS = ("spam", "pills", "casino", "porn", "warez", "adult", "-bets", "ads-")
 
 
 def _table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
@@ -75,13 +75,18 @@ def find_contamination(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def judge_urls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rule and verdict for the URL of every page."""
+def judge_urls(spark: SparkSession, source_dir: str, blocked_hosts: DataFrame | None = None) -> DataFrame:
+    """Rule and verdict for the URL of every page.
+
+    Where no rule fits, pages of ``blocked_hosts`` (column ``host``) are
+    blocked; without such a list, those of hosts with a telling name.
+    """
     pages = _table(spark, source_dir, "pages").select("page_id", "url")
     rules = spark.createDataFrame(URL_RULES, "rule string, action string")
-    hosts = url_filter.with_host_and_path(pages).select("host").distinct()
-    blocked = hosts.where(F.col("host").rlike("|".join(BLOCKED_WORDS)))
-    return url_filter.url_verdicts(pages, rules, blocked).select("page_id", "host", "path", "rule", "verdict")
+    if blocked_hosts is None:
+        hosts = url_filter.with_host_and_path(pages).select("host").distinct()
+        blocked_hosts = hosts.where(F.col("host").rlike("|".join(BLOCKED_WORDS)))
+    return url_filter.url_verdicts(pages, rules, blocked_hosts).select("page_id", "host", "path", "rule", "verdict")
 
 
 def archive_pages(spark: SparkSession, source_dir: str) -> DataFrame:
