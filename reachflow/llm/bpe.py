@@ -27,11 +27,11 @@ from pyspark.sql.functions import arrow_udf
 from reachflow.session import ship_package
 
 #: Pieces of text, and words, that a worker remembers the ids of.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 #: Longer pieces are not remembered, so that memory stays bounded.
 LONG_PIECE = 100
 #: Pairs of tokens whose compatibility a worker remembers.
-PAIRS = 1 << 20
+PAIRS = 1 << 17
 _SPACE, _SEPARATORS = regex.compile(r"\s+"), regex.compile(r"[\x1c-\x1f]")
 
 
