@@ -27,11 +27,13 @@ from pyspark.sql.functions import arrow_udf
 from reachflow.session import ship_package
 
 #: Pieces of text, and words, that a worker remembers the ids of.
-REMEMBERED = 1 << 17
+REMEMBERED = 1 << 16
 #: Longer pieces are not remembered, so that memory stays bounded.
 LONG_PIECE = 100
+#: Characters of a text that are split into pieces at a time.
+BLOCK = 1 << 16
 #: Pairs of tokens whose compatibility a worker remembers.
-PAIRS = 1 << 17
+PAIRS = 1 << 16
 _SPACE, _SEPARATORS = regex.compile(r"\s+"), regex.compile(r"[\x1c-\x1f]")
 
 
@@ -170,7 +172,16 @@ class PairEncoder:
         return b"".join(ids)
 
     def of(self, text: str) -> bytes:
-        """Ids of a text.  No word reaches across white space, so pieces between it are encoded apart."""
+        """Ids of a text.  No word reaches across white space, so long texts are cut there and encoded in blocks."""
+        if len(text) <= BLOCK:
+            return self._ids_of_block(text)
+        ids, begin = bytearray(), 0
+        while space := _SPACE.search(text, begin + BLOCK):
+            ids += self._ids_of_block(text[begin : space.start()])
+            begin = space.end()
+        return bytes(ids + self._ids_of_block(text[begin:]))
+
+    def _ids_of_block(self, text: str) -> bytes:
         # str.split takes four separator characters for white space that no pattern does.
         pieces = _SPACE.split(text) if _SEPARATORS.search(text) else text.split()
         if max(map(len, pieces), default=0) <= LONG_PIECE:
@@ -224,9 +235,11 @@ def token_ids(texts: Column, tokenizer_file: str | None = None) -> Column:
     @arrow_udf("array<int>")
     def encode(batch: pa.Array) -> pa.Array:
         encoder = _encoder(path)
-        ids = [encoder.of(text.as_py() or "") for text in batch]
-        offsets = np.cumsum([0, *(len(found) // 4 for found in ids)], dtype=np.int32)
-        return pa.ListArray.from_arrays(offsets, np.frombuffer(b"".join(ids), np.int32))
+        ids, offsets = bytearray(), [0]
+        for text in batch:
+            ids += encoder.of(text.as_py() or "")
+            offsets.append(len(ids) // 4)
+        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.frombuffer(ids, np.int32))
 
     # Spark would inline a deterministic function where its result is used, and encode again for each use.
     return encode.asNondeterministic()(texts)
