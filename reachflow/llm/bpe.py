@@ -221,6 +221,20 @@ def _texts(tokenizer_file: str) -> TokenTexts:
     return TokenTexts(tokenizer_file)
 
 
+def _encoded(texts: pa.Array, tokenizer_file: str) -> pa.Array:
+    encoder, ids, offsets = _encoder(tokenizer_file), bytearray(), [0]
+    for text in texts:
+        ids += encoder.of(text.as_py() or "")
+        offsets.append(len(ids) // 4)
+    return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.frombuffer(ids, np.int32))
+
+
+def _decoded(ids: pa.Array, tokenizer_file: str) -> pa.Array:
+    texts = _texts(tokenizer_file)
+    rows = (row.values.drop_null().to_numpy(zero_copy_only=False) if row.is_valid else None for row in ids)
+    return pa.array((None if row is None else texts.of(row).decode() for row in rows), pa.string())
+
+
 def token_ids(texts: Column, tokenizer_file: str | None = None) -> Column:
     """Token ids of a text column, as ``array<int>``.
 
@@ -234,12 +248,7 @@ def token_ids(texts: Column, tokenizer_file: str | None = None) -> Column:
 
     @arrow_udf("array<int>")
     def encode(batch: pa.Array) -> pa.Array:
-        encoder = _encoder(path)
-        ids, offsets = bytearray(), [0]
-        for text in batch:
-            ids += encoder.of(text.as_py() or "")
-            offsets.append(len(ids) // 4)
-        return pa.ListArray.from_arrays(np.array(offsets, np.int32), np.frombuffer(ids, np.int32))
+        return _encoded(batch, path)
 
     # Spark would inline a deterministic function where its result is used, and encode again for each use.
     return encode.asNondeterministic()(texts)
@@ -256,8 +265,22 @@ def token_text(ids: Column, tokenizer_file: str | None = None) -> Column:
 
     @arrow_udf("string")
     def decode(batch: pa.Array) -> pa.Array:
-        texts = _texts(path)
-        rows = (row.values.drop_null().to_numpy(zero_copy_only=False) if row.is_valid else None for row in batch)
-        return pa.array((None if row is None else texts.of(row).decode() for row in rows), pa.string())
+        return _decoded(batch, path)
 
     return decode(ids)
+
+
+def round_trip(texts: Column, tokenizer_file: str | None = None) -> Column:
+    """:func:`token_ids` of a text column and their :func:`token_text`, as a struct of ``ids`` and ``text``.
+
+    One Python worker does both, so the ids don't travel to a second one.
+    """
+    ship_package(SparkSession.active())
+    path = tokenizer_file or default_tokenizer()
+
+    @arrow_udf("struct<ids:array<int>,text:string>")
+    def both(batch: pa.Array) -> pa.Array:
+        ids = _encoded(batch, path)
+        return pa.StructArray.from_arrays([ids, _decoded(ids, path)], ["ids", "text"])
+
+    return both.asNondeterministic()(texts)

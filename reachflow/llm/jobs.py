@@ -121,13 +121,13 @@ def score_language(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def encode_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    ids = _table(spark, source_dir, "documents").select("doc_id", bpe.token_ids(F.col("text")).alias("ids"))
-    decimals = F.array_join(F.col("ids").cast("array<string>"), " ")
-    return ids.select(
+    coded = _table(spark, source_dir, "documents").select("doc_id", bpe.round_trip(F.col("text")).alias("coded"))
+    decimals = F.array_join(F.col("coded.ids").cast("array<string>"), " ")
+    return coded.select(
         "doc_id",
-        F.size("ids").cast("bigint").alias("n_tokens"),
+        F.size("coded.ids").cast("bigint").alias("n_tokens"),
         F.sha2(decimals.cast("binary"), 256).alias("ids_sha256"),
-        F.sha2(bpe.token_text(F.col("ids")).cast("binary"), 256).alias("decoded_sha256"),
+        F.sha2(F.col("coded.text").cast("binary"), 256).alias("decoded_sha256"),
     )
 
 

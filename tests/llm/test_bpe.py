@@ -47,12 +47,21 @@ def test_long_words_take_linear_time(encoder, library):
     assert time.monotonic() - started < 60
 
 
+def test_texts_of_several_blocks(encoder, library):
+    for gap in (" ", "\n\n \t", "\x1c", "\u3000"):
+        text = gap.join(f"Word{i} it's" for i in range(20_000)) + gap
+        assert len(text) > 3 * bpe.BLOCK
+        assert list(memoryview(encoder.of(text)).cast("I")) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_columns_encode_and_decode(spark, library):
     rows = [(i, text) for i, text in enumerate([*texts()[-200:], None])]
     frame = spark.createDataFrame(rows, "ids bigint, text string").withColumn("found", bpe.token_ids(F.col("text")))
-    for row in frame.withColumn("back", bpe.token_text(F.col("found"))).collect():
+    frame = frame.withColumn("back", bpe.token_text(F.col("found"))).withColumn("both", bpe.round_trip(F.col("text")))
+    for row in frame.collect():
         expected = library.encode(row.text or "", add_special_tokens=False).ids
         assert row.found == expected
+        assert row.both == (row.found, row.back)
         assert row.back == library.decode(expected, skip_special_tokens=False)
     odd = spark.createDataFrame([(None,), ([],), ([0, None, -1, 10**6, 256],)], "ids array<int>")
     assert [r[0] for r in odd.select(bpe.token_text(F.col("ids"))).collect()] == [None, "", "! !</w>"]
