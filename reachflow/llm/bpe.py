@@ -27,13 +27,13 @@ from pyspark.sql.functions import arrow_udf
 from reachflow.session import ship_package
 
 #: Pieces of text, and words, that a worker remembers the ids of.
-REMEMBERED = 1 << 16
+REMEMBERED = 1 << 18
 #: Longer pieces are not remembered, so that memory stays bounded.
 LONG_PIECE = 100
 #: Characters of a text that are split into pieces at a time.
 BLOCK = 1 << 16
 #: Pairs of tokens whose compatibility a worker remembers.
-PAIRS = 1 << 16
+PAIRS = 1 << 17
 _SPACE, _SEPARATORS = regex.compile(r"\s+"), regex.compile(r"[\x1c-\x1f]")
 
 
@@ -148,6 +148,8 @@ class PairEncoder:
 
     def _split(self, text: str) -> list[str]:
         """Normalised words of a text, each as bytes with a word end."""
+        if text.isascii():
+            return [word[:-1] + chr(ord(word[-1]) + 256) for word in self.words.findall(text.lower())]
         if not self.known.issuperset(text):
             self.known |= {c for c in text if unicodedata.category(c) != "Cn"}
             if not self.known.issuperset(text):
@@ -156,9 +158,7 @@ class PairEncoder:
                 return [self._word_end(word) for word, _ in words]
         # The library lower-cases each character by itself, also a final sigma.
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
-        words = self.words.findall(text)
-        if not text.isascii():
-            words = [word.encode().decode("latin-1") for word in words]
+        words = [word.encode().decode("latin-1") for word in self.words.findall(text)]
         return [word[:-1] + chr(ord(word[-1]) + 256) for word in words]
 
     def _ids_of_piece(self, piece: str) -> bytes:
