@@ -23,6 +23,7 @@ from reachflow.operators import batching as BT
 from reachflow.operators import contact_audit as CA
 from reachflow.operators import delivery as DL
 from reachflow.operators import outcomes as OC
+from reachflow.operators import overlap as OV
 from reachflow.operators import reconcile as RC
 from reachflow.operators import runs as R
 from reachflow.operators import scoring as S
@@ -533,6 +534,19 @@ def approx_reach(spark: SparkSession, source_dir: str) -> DataFrame:
     return RC.approx_reach(_t(spark, source_dir, "provider_deliveries"))
 
 
+def audience_overlap(
+    spark: SparkSession, source_dir: str, first="2026-10-25", last="2026-10-31", store: str | None = None
+) -> DataFrame:
+    """Renters that each two campaigns both messaged between two run dates, estimated from daily sketches.
+
+    A ``store`` that holds sketches already is read as it is; otherwise every run date is sketched first.
+    """
+    store = store or new_store(spark, "renter-sketches")
+    if not path_exists(spark, store):
+        OV.store_sketches(_t(spark, source_dir, "provider_deliveries"), store)
+    return OV.audience_overlap(OV.read_sketches(spark, store, first, last))
+
+
 def reach_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
     return RC.reach_by_channel(_t(spark, source_dir, "provider_deliveries"), _t(spark, source_dir, "campaign_config"))
 

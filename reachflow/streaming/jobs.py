@@ -9,6 +9,8 @@ back.  A later call with the same ``store`` picks up only new files.
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import operator
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from pyspark.sql import types as T
 from reachflow import schemas
 from reachflow.functions.dates import utc_date
 from reachflow.operators import alerts as AL
+from reachflow.operators import breaker as BR
 from reachflow.operators import delivery as DL
 from reachflow.session import list_dirs, new_store, use_utc
 from reachflow.sources import ingest as IG
@@ -192,3 +195,73 @@ def sustained_threshold_stream(
         lambda rows: AL.sustained_threshold(rows.dropDuplicates(["host", "metric", "ts"]), rules, min_readings),
         AL.SUSTAINED_SCHEMA, store or new_store(spark, "sustained-threshold"),
     )
+
+
+RUN_GROUP = "_runs"
+RUN_GROUPS = 64
+MESSAGE_SCHEMA = "campaign_id string, dag_run_id string, trip_batch_id bigint, kind string, message string"
+
+
+def live_failure_streaks(
+    spark: SparkSession,
+    source_dir: str,
+    store: str | None = None,
+    failures: int = 3,
+    cooldown_seconds: float = 60,
+    max_files_per_trigger: int = 64,
+) -> DataFrame:
+    """Circuit breakers of all runs, kept current while the attempt log streams in.
+
+    Runs are dealt into groups by their hash.  A micro-batch stores its calls,
+    then replays the breakers of the groups that it touched, so late calls
+    count and a restart in mid-streak trips at the same batch.  Each opening
+    seen for the first time leaves a notification (:func:`breaker_notifications`).
+    """
+    use_utc(spark)
+    store = store or new_store(spark, "live-failure-streaks")
+    raw, result, messages = f"{store}/calls", f"{store}/openings", f"{store}/notifications"
+    group = T.StructField(RUN_GROUP, T.IntegerType())
+    group_of_run = F.pmod(F.xxhash64(*DL.RUN_KEY), F.lit(RUN_GROUPS)).cast("int")
+    opening_schema = T.StructType([*T._parse_datatype_string(BR.OPENING_SCHEMA).fields, group])
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        batch = batch.withColumn(RUN_GROUP, group_of_run).persist()
+        try:
+            touched = batch.select(RUN_GROUP).distinct().collect()
+            if not touched:
+                return
+            INC.store_batch(batch, batch_id, raw, [RUN_GROUP])
+        finally:
+            batch.unpersist()
+        calls = INC.read_raw(session, raw, schemas.ATTEMPT_LOG, [group])
+        calls = calls.where(F.col(RUN_GROUP).isin([r[0] for r in touched]))
+        openings = BR.breaker_openings(calls, failures, cooldown_seconds).withColumn(RUN_GROUP, group_of_run).persist()
+        try:
+            told = INC.read_result(session, messages, _with_batch(MESSAGE_SCHEMA)).where(F.col(INC.BATCH_COL) != batch_id)
+            key = [*DL.RUN_KEY, "trip_batch_id"]
+            news = BR.opening_messages(openings).alias("new").join(
+                told.alias("old"),
+                functools.reduce(operator.and_, (F.col(f"new.{c}").eqNullSafe(F.col(f"old.{c}")) for c in key)),
+                "left_anti",
+            )
+            INC.overwrite_partitions(news.withColumn(INC.BATCH_COL, F.lit(batch_id)), messages, [INC.BATCH_COL], files=1)
+            # An empty row for each group replaces openings that late calls have cancelled.
+            blank = session.createDataFrame(touched, T.StructType([group]))
+            INC.overwrite_partitions(
+                openings.unionByName(blank, allowMissingColumns=True), result, [RUN_GROUP], files=1
+            )
+        finally:
+            openings.unpersist()
+
+    INC.run_to_end(stream_table(spark, source_dir, "attempt_log", max_files_per_trigger), handle, f"{store}/_checkpoint")
+    return INC.read_result(spark, result, opening_schema).where(F.col("trip_batch_id").isNotNull()).drop(RUN_GROUP)
+
+
+def _with_batch(schema: str) -> T.StructType:
+    return T.StructType([*T._parse_datatype_string(schema).fields, T.StructField(INC.BATCH_COL, T.LongType())])
+
+
+def breaker_notifications(spark: SparkSession, store: str) -> DataFrame:
+    """Notifications that :func:`live_failure_streaks` left in ``store``."""
+    return INC.read_result(spark, f"{store}/notifications", _with_batch(MESSAGE_SCHEMA)).drop(INC.BATCH_COL)
