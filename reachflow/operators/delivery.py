@@ -331,10 +331,10 @@ def latency_histogram(attempts: DataFrame, width_ms: float = 100.0, last_bucket:
 def failed_recipients(membership: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Members of batches that were not delivered, with the cause.
 
-    Members of batches missing from the log are ``not_attempted``.
+    Members of batches missing from the log are ``not_attempted``.  Repeated
+    members are dropped last, when those of sent batches are gone.
     """
-    members = membership.select(*BATCH_KEY, "renter_id").distinct()
-    joined = members.join(
+    joined = membership.select(*BATCH_KEY, "renter_id").join(
         outcomes.select(*BATCH_KEY, "outcome", "final_status_code"), BATCH_KEY, "left"
     )
     return joined.where(F.col("outcome").isNull() | (F.col("outcome") != F.lit(SENT))).select(
@@ -342,7 +342,7 @@ def failed_recipients(membership: DataFrame, outcomes: DataFrame) -> DataFrame:
         "renter_id",
         F.coalesce(F.col("outcome"), F.lit(NOT_ATTEMPTED)).alias("outcome"),
         "final_status_code",
-    )
+    ).distinct()
 
 
 SKIPPED = "skipped"
