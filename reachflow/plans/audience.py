@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from reachflow import schemas
-from reachflow.functions.dates import as_date, midnight, midnight_of, utc_date
+from reachflow.functions.dates import as_date, midnight, utc_date
 from reachflow.functions.text import is_present
 from reachflow.operators import audience as A
 from reachflow.operators import runs as R
@@ -121,19 +121,18 @@ def audience_exclusions(
 # -- many run dates in one job ---------------------------------------------
 
 
-def backfill_counts(
+def count_periods(
     activity: DataFrame,
     first: dt.date | str,
     last: dt.date | str,
     min_searches: int = A.MIN_SEARCHES,
     days: int = A.WINDOW_DAYS,
 ) -> DataFrame:
-    """Search counts per renter and run date for every date in a range.
+    """Run dates ``since`` .. ``until`` on which a renter has the same, high enough ``search_count``.
 
-    Activity is first reduced to one row per renter and UTC day; a day
-    ``e`` then counts towards the run dates ``e + 1 .. e + days`` inside
-    the range.  Work grows with active renter-days times the range length,
-    never with raw rows times dates.
+    The searches of a day ``e`` count towards the run dates ``e + 1 .. e + days``,
+    so a renter's count changes at most twice per active day.  Work grows with
+    active renter-days, whatever the length of the range.
     """
     d1, d2 = as_date(first), as_date(last)
     daily = (
@@ -148,15 +147,51 @@ def backfill_counts(
         .agg(F.count(F.lit(1)).alias("n"))
     )
     start = F.greatest(F.date_add("day", 1), F.lit(d1))
-    stop = F.least(F.date_add("day", days), F.lit(d2))
-    spread = daily.select(
-        "renter_id", "n", F.explode(F.sequence(start, stop)).alias("run_date")
+    changes = daily.select(
+        "renter_id",
+        F.inline(F.array(
+            F.struct(start.alias("since"), F.col("n").alias("change")),
+            F.struct(F.date_add("day", days + 1).alias("since"), (-F.col("n")).alias("change")),
+        )),
     )
-    return (
-        spread.groupBy("renter_id", "run_date")
-        .agg(F.sum("n").alias("search_count"))
-        .where(F.col("search_count") >= F.lit(min_searches))
+    per_date = changes.where(F.col("since") <= F.lit(d2)).groupBy("renter_id", "since").agg(F.sum("change").alias("change"))
+    order = Window.partitionBy("renter_id").orderBy("since")
+    return per_date.select(
+        "renter_id",
+        "since",
+        _until(order, d2).alias("until"),
+        F.sum("change").over(order.rowsBetween(Window.unboundedPreceding, 0)).alias("search_count"),
+    ).where(F.col("search_count") >= F.lit(max(min_searches, 1)))
+
+
+def _until(order: WindowSpec, last: dt.date) -> Column:
+    """The day before the next row's ``since``, or the last day."""
+    return F.coalesce(F.date_sub(F.lead("since").over(order), 1), F.lit(last))
+
+
+def profile_periods(profiles: DataFrame, first: dt.date | str, last: dt.date | str) -> DataFrame:
+    """Run dates ``since`` .. ``until`` on which a profile row is its renter's latest eligible one.
+
+    A row that meets the date-independent rules is eligible from some date on:
+    once the login is long enough ago and do-not-disturb is over.
+    """
+    d1, d2 = as_date(first), as_date(last)
+    picked = ["email", "phone", "last_login"]
+    since = F.greatest(
+        F.date_add(utc_date("last_login"), A.INACTIVE_DAYS + 1), F.date_add(utc_date("dnd_until"), 1), F.lit(d1)
     )
+    static = profiles.where(
+        A.status_is() & A.has_consent() & is_present("phone") & F.col("last_login").isNotNull()
+    ).select("renter_id", *picked, since.alias("since"))
+    latest = A.pick_latest_profile(static.where(F.col("since") <= F.lit(d2)), ["since"])
+    order = Window.partitionBy("renter_id").orderBy("since")
+    so_far = order.rowsBetween(Window.unboundedPreceding, 0)
+    return latest.select(
+        "renter_id",
+        "since",
+        _until(order, d2).alias("until"),
+        F.min_by(F.struct(*picked), A.profile_order(picked)).over(so_far).alias("profile"),
+    ).select("renter_id", "since", "until", "profile.*")
 
 
 def audience_backfill(
@@ -170,33 +205,22 @@ def audience_backfill(
     """The flagship audience for every run date in ``[first, last]``.
 
     Rows for a single date equal :func:`build_audience` for that date.
-    Date-independent eligibility rules run once; the date-dependent ones
-    (login and do-not-disturb cutoffs) run after pairing each profile row
-    with the run dates its renter has enough searches for.
+    Counts and profiles are matched as periods of run dates; single dates are
+    unfolded at the very end, so no sort or aggregation holds a row per date.
     """
-    counts = backfill_counts(activity, first, last, min_searches)
-    static = profiles.where(
-        A.status_is() & A.has_consent() & is_present("phone") & F.col("last_login").isNotNull()
-    ).where(F.col("renter_id").isNotNull())
-    paired = static.join(counts, "renter_id", "inner").where(
-        (F.col("last_login") < midnight_of("run_date", -A.INACTIVE_DAYS))
-        & (F.col("dnd_until").isNull() | (F.col("dnd_until") < midnight_of("run_date")))
-    )
-    # The count is the same on every row of a (renter, run date) group, so it
-    # rides along in the pick instead of being joined back.
-    latest = A.pick_latest_profile(
-        paired.select("renter_id", "run_date", "email", "phone", "last_login", "search_count"), ["run_date"]
-    )
-    kept = A.exclude_suppressed(latest, suppressions)
-    return kept.select(
-        "run_date",
-        "renter_id",
+    counts = count_periods(activity, first, last, min_searches)
+    kept = A.exclude_suppressed(profile_periods(profiles, first, last), suppressions)
+    start = F.greatest(kept["since"], counts["since"])
+    stop = F.least(kept["until"], counts["until"])
+    matched = kept.join(counts, (kept["renter_id"] == counts["renter_id"]) & (start <= stop)).select(
+        F.explode(F.sequence(start, stop)).alias("run_date"),
+        kept["renter_id"],
         "email",
         "phone",
         "last_login",
         F.col("search_count").cast("long").alias("search_count"),
-        F.datediff("run_date", utc_date("last_login")).cast("long").alias("days_since_login"),
     )
+    return matched.withColumn("days_since_login", F.datediff("run_date", utc_date("last_login")).cast("long"))
 
 
 def date_frame(spark: SparkSession, first: dt.date | str, last: dt.date | str) -> DataFrame:

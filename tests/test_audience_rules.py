@@ -112,3 +112,28 @@ def test_backfill_day_equals_single_day(spark, sf01):
         single = jobs.build_audience(spark, sf01, d)
         day = back.where(F.col("run_date") == F.lit(d)).drop("run_date")
         assert day.exceptAll(single).count() == 0 and single.exceptAll(day).count() == 0
+
+
+def test_backfill_unfolds_dates_after_every_join_and_aggregation(spark, sf01):
+    """A sort or aggregation over a row per date would need memory for every date of the range at once."""
+    from reachflow import jobs
+
+    plan = jobs.audience_backfill(spark, sf01)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("explode(sequence(") < min(plan.index("Aggregate"), plan.index("Join"))
+
+
+def test_backfill_follows_changes_of_count_and_profile(spark):
+    """Made-up renter whose newer profile row becomes eligible within the range."""
+    searches = activity(spark, [("a", "search", "2026-07-10 12:00:00")] * 3 + [("a", "search", "2026-09-03 12:00:00")] * 3)
+    rows = profiles(spark, [
+        profile("a", "+1", "2026-06-01 10:00:00"),
+        profile("a", "+2", "2026-08-10 10:00:00"),
+        profile("a", "+3", "2026-08-09 10:00:00", dnd="2026-10-01 10:00:00"),
+    ])
+    found = PA.audience_backfill(searches, rows, suppressions(spark, []), "2026-09-01", "2026-12-31").collect()
+    got = {r.run_date.isoformat(): (r.phone, r.search_count) for r in found}
+    assert len(found) == len(got) == 93
+    assert (min(got), max(got)) == ("2026-09-01", "2026-12-02")
+    assert [got[f"2026-{d}"] for d in ("09-03", "09-04", "09-09", "09-10", "10-08", "10-09")] == [
+        ("+1", 3), ("+1", 6), ("+1", 6), ("+2", 6), ("+2", 6), ("+2", 3)
+    ]
