@@ -48,10 +48,12 @@ def write_snapshots(
     Rows are written in one job with dynamic partition overwrite, which
     replaces exactly the dates that have rows; dates of the list without
     rows get an empty snapshot, so no stale audience survives for them.
-    The rows are checkpointed first so the audience is computed once.
+    The rows are checkpointed first so the audience is computed once, and
+    gathered by date in parts of bounded size, as the writer sorts each part.
     """
     _leaf(store, campaign_id, dates[0] if dates else dt.date(1970, 1, 1))
-    frozen = by_date.select("run_date", *schemas.AUDIENCE_COLUMNS).checkpoint()
+    rows = by_date.select("run_date", *schemas.AUDIENCE_COLUMNS)
+    frozen = rows.hint("rebalance", F.col("run_date")).checkpoint()
     present = {r["run_date"] for r in frozen.select("run_date").distinct().collect()}
     base = partition_folder(store, [("campaign_id", campaign_id)])
     (

@@ -129,3 +129,15 @@ def test_snapshot_with_id_that_needs_escaping(spark, scratch):
     rows = audience(spark, ["q"]).withColumn("run_date", F.lit(D))
     SN.write_snapshots(spark, rows, store, odd_id, [D])
     assert [r.renter_id for r in SN.read_snapshot(spark, store, odd_id, D).collect()] == ["q"]
+
+
+def test_snapshots_gather_the_rows_of_a_date(spark, scratch):
+    dates = [D, D + dt.timedelta(days=1)]
+    rows = spark.range(80).repartition(8).selectExpr("cast(id as string) as renter_id", "id % 2 as odd").select(
+        F.when(F.col("odd") == 0, F.lit(dates[0])).otherwise(F.lit(dates[1])).alias("run_date"),
+        *(F.col("renter_id") if f.name == "renter_id" else F.lit(None).cast(f.dataType).alias(f.name)
+          for f in schemas.AUDIENCE.fields),
+    )
+    SN.write_snapshots(spark, rows, f"{scratch}/snapshots", "c1", dates)
+    stored = SN.read_snapshots(spark, f"{scratch}/snapshots")
+    assert stored.count() == 80 and len(stored.inputFiles()) == 2
