@@ -208,7 +208,7 @@ def live_failure_streaks(
     store: str | None = None,
     failures: int = 3,
     cooldown_seconds: float = 60,
-    max_files_per_trigger: int = 64,
+    max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Circuit breakers of all runs, kept current while the attempt log streams in.
 

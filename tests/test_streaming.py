@@ -1,8 +1,10 @@
 """Streams stopped and restarted from saved progress end where the batch job ends."""
 
+import glob
 import os
 
 import pyarrow.parquet as pq
+import pytest
 
 from reachflow import jobs
 from reachflow.operators import delivery as DL
@@ -94,3 +96,21 @@ def test_late_rows_can_cancel_an_alert(spark, scratch):
     assert SJ.rolling_error_rates_stream(spark, source, store).count() > 0
     late.coalesce(1).write.mode("append").parquet(folder)
     assert SJ.rolling_error_rates_stream(spark, source, store).count() == 0
+
+
+WAITING = {
+    "rolling_error_rates_stream": "attempt_log",
+}
+
+
+@pytest.mark.parametrize("name", sorted(WAITING))
+def test_waiting_files_form_one_micro_batch(spark, sf01, scratch, name):
+    """Every micro-batch rebuilds the days it touches, so a backlog must not do that once per file."""
+    source = f"{scratch}/live"
+    os.makedirs(f"{source}/{WAITING[name]}.parquet")
+    os.symlink(f"{sf01}/alert_rules.parquet", f"{source}/alert_rules.parquet")
+    pieces = split_table(sf01, WAITING[name], scratch, 3)
+    land([(t, p.replace(f"{scratch}/staged", source)) for t, p in pieces])
+    getattr(SJ, name)(spark, source, f"{scratch}/store")
+    commits = glob.glob(f"{scratch}/store/_checkpoint*/**/commits/[0-9]*", recursive=True)
+    assert {os.path.basename(path) for path in commits} == {"0"}
