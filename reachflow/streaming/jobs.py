@@ -33,19 +33,22 @@ MINUTES_A_DAY = 24 * 60
 
 
 def ingest_activity_stream(
-    spark: SparkSession, source_dir: str, store: str | None = None, max_files_per_trigger: int = 1
+    spark: SparkSession, source_dir: str, store: str | None = None, max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream renter activity into the event-date table and the quarantine.
 
     Both outputs are file sinks, which commit each micro-batch exactly once
     through their own metadata logs; late rows are never dropped because no
-    watermark is involved.
+    watermark is involved.  Rows are gathered by day before they are written, so
+    the number of files grows with the days, not with days times tasks.
     """
     use_utc(spark)
     store = store or new_store(spark, "activity-stream")
     source = stream_table(spark, source_dir, "renter_activity", max_files_per_trigger)
+    salt = F.pmod(F.xxhash64("renter_id", "event_timestamp"), F.lit(INC.FILES_PER_PARTITION))
     events = (
         IG.usable(source)
+        .repartition("event_date", salt)
         .writeStream.format("parquet")
         .partitionBy("event_date")
         .option("path", f"{store}/events")

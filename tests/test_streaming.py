@@ -100,6 +100,7 @@ def test_late_rows_can_cancel_an_alert(spark, scratch):
 
 WAITING = {
     "rolling_error_rates_stream": "attempt_log",
+    "ingest_activity_stream": "renter_activity",
     "delivery_metrics_stream": "attempt_log",
     "sustained_threshold_stream": "host_gauges",
 }
