@@ -29,7 +29,7 @@ from reachflow.llm.components import connected_components
 from reachflow.llm.scratch import stored, tidy
 from reachflow.llm.url_filter import rows_that_may_match
 from reachflow.llm.words import scramble, shingles
-from reachflow.session import ship_package
+from reachflow.session import bound_batches, ship_package
 
 SHINGLE_WORDS = 5
 #: Percent of the union that two sets must share.
@@ -242,6 +242,7 @@ def near_duplicates(
     have no ``component_id``; they are kept.  Other columns are not read.
     """
     ship_package(docs.sparkSession)
+    bound_batches(docs.sparkSession)
     plain = docs.select(F.col(id_column).cast("bigint").alias("id"), F.col(text_column).cast("binary").alias("text"))
     sketched = stored(
         plain.withColumn("sketch", _sketcher(shingle_words, BANDS, ROWS)("text")).select("id", "sketch.*")

@@ -25,7 +25,7 @@ from pyspark.sql.functions import arrow_udf
 from reachflow.llm.scratch import stored
 from reachflow.llm.statistics import STOP_WORDS
 from reachflow.llm.words import word_marks, word_runs
-from reachflow.session import ship_package
+from reachflow.session import bound_batches, ship_package
 
 #: Labelled rows that the classifier is fitted on at most, picked by a hash of their ids.
 MAX_LABELLED = 20_000
@@ -179,6 +179,7 @@ def with_quality(docs: DataFrame, model: RuleEnsemble, text_column: str = "text"
 
 def good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that the classifier accepts, with their own columns."""
+    bound_batches(docs.sparkSession)
     model = fit_rules(docs, labels)
     named = docs.withColumnsRenamed({c: f"c{i}" for i, c in enumerate(docs.columns)})
     scored = with_quality(named, model, text_column=f"c{docs.columns.index('text')}")

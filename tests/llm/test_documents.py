@@ -9,13 +9,16 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 from tokenizers import Tokenizer
 
 from reachflow.llm import decontamination, language_model, near_duplicates, packing, piece_counts, quality_rules
 from reachflow.llm.components import connected_components
 from reachflow.llm.quality_classifier import fit_rules, good_documents, with_quality
+from reachflow.session import BATCH_BYTES
 
 SCHEMA = "doc_id bigint, text string, overlap string, verdict int"
 ODD = ["", None, "   \n\t ", "one", "a b c d e f g h i j k l m n", "é ñ 中 " * 40, "x" * 5000, "a  b \n c\u00a0d <|endoftext|> 's"]
@@ -80,6 +83,21 @@ def test_rows_that_share_an_id_are_dropped_apart(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[3:]], key=str)
 
 
+def test_long_texts_reach_python_workers_in_small_parts(spark):
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    spark.conf.unset(setting)
+    size = arrow_udf(lambda texts: pa.array([texts.nbytes] * len(texts), pa.int64()), "bigint")
+    long = spark.range(100, numPartitions=1).select(F.col("id").alias("doc_id"), F.expr("repeat(id || ' ', 50000)").alias("text"))
+    assert near_duplicates.without_near_duplicates(long).count() == 100
+    assert long.select(size("text").alias("size")).agg(F.max("size")).first()[0] < 2 * BATCH_BYTES
+    whole = long.groupBy(F.col("doc_id") < 0).applyInPandas(lambda rows: rows[:1].assign(n=len(rows))[["n"]], "n bigint")
+    assert whole.first()["n"] == 100  # groups stay whole
+    spark.conf.set(setting, "8m")
+    near_duplicates.near_duplicates(long.limit(1))
+    assert spark.conf.get(setting) == "8m"
+    spark.conf.unset(setting)
+
+
 @pytest.mark.parametrize("similarity", [0.8, 0.85])
 def test_estimates_lose_fewer_links_than_bands(similarity):
     count, chance = near_duplicates.BANDS * near_duplicates.ROWS, 2.0**-near_duplicates.BITS
