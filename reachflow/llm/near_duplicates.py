@@ -122,17 +122,13 @@ def _estimate(a: pa.Array, b: pa.Array) -> pa.Array:
 
 
 def _sets_of(nodes: DataFrame, docs: DataFrame, words: int) -> DataFrame:
-    """Full shingle sets (``id``, ``found``) of the documents listed in ``nodes``.
+    """Full shingle sets (``id``, ``found``) of the documents listed in ``nodes``, and of few others.
 
-    Bloom filters of the wanted ids keep all other texts out of the join.
+    Bloom filters of the wanted ids pick the texts where they are read, so no
+    text is shuffled.
     """
-    wanted = stored(nodes.distinct())
-    texts = rows_that_may_match(docs, "id", wanted.select(F.col("node").alias("key")))
-    return stored(
-        texts.join(wanted, texts["id"] == wanted["node"], "left_semi").select(
-            "id", _shingle_arrays(words)("text").alias("found")
-        )
-    )
+    wanted = stored(nodes.select(F.col("node").alias("key")).distinct())
+    return stored(rows_that_may_match(docs, "id", wanted).select("id", _shingle_arrays(words)("text").alias("found")))
 
 
 def _confirmed(pairs: DataFrame, nodes: DataFrame, docs: DataFrame, words: int, similarity: int) -> DataFrame:
@@ -288,6 +284,23 @@ def near_duplicates(
     )
 
 
+def _rows_at(numbered: DataFrame, row: str, kept: DataFrame) -> DataFrame:
+    """Rows of ``numbered`` whose number in the column ``row`` is listed in ``kept``.
+
+    One bit a row, 64 to a flag, goes to every task, so that the rows with
+    their texts stay where they are read.
+    """
+    place, flags = f"{row}_place", f"{row}_flags"
+    listed = kept.groupBy(F.shiftright(row, 6).alias(place)).agg(
+        F.expr(f"bit_or(shiftleft(1L, int({row} % 64)))").alias(flags)
+    )
+    return (
+        numbered.withColumn(place, F.shiftright(row, 6))
+        .join(F.broadcast(stored(listed)), place)
+        .where(F.expr(f"getbit({flags}, int({row} % 64)) = 1"))
+    )
+
+
 def without_near_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of at least 80 percent similarity (one with the smallest id), with all columns.
 
@@ -303,5 +316,5 @@ def without_near_duplicates(docs: DataFrame) -> DataFrame:
         .agg(F.min(F.struct("doc_id", row)).alias("first"))
         .select(f"first.{row}")
     )
-    kept = stored(firsts.union(numbered.where("doc_id is null").select(row)))
-    return numbered.join(kept, row, "left_semi").select(*docs.columns)
+    kept = firsts.union(numbered.where("doc_id is null").select(row))
+    return _rows_at(numbered, row, kept).select(*docs.columns)

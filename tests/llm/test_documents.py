@@ -83,6 +83,20 @@ def test_rows_that_share_an_id_are_dropped_apart(spark):
     assert sorted(map(tuple, kept), key=str) == sorted([rows[0], *rows[3:]], key=str)
 
 
+def test_dropping_copies_shuffles_no_texts(spark):
+    words = F.expr("transform(sequence(1, 9), i -> concat('w', id % 200 * 10 + i))")  # the last 130 are copies
+    docs = spark.range(330, numPartitions=2).select(F.col("id").alias("doc_id"), F.array_join(words, " ").alias("text"))
+    setting = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, -1)  # as for tables of any size
+    try:
+        kept = near_duplicates.without_near_duplicates(docs)
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row.doc_id for row in kept.collect()) == list(range(200))
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_long_texts_reach_python_workers_in_small_parts(spark):
     setting = "spark.sql.execution.arrow.maxBytesPerBatch"
     spark.conf.unset(setting)
